@@ -7,7 +7,7 @@ distributed ranking rather than a driver-side list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.operators.common import join_small, rank_in_order
@@ -72,17 +72,31 @@ def decode_terms(df: DataFrame, vocab: DataFrame, id_col: str = "term_id") -> Da
     return join_small(df, vocab.select(F.col("term_id").alias(id_col), "term"), id_col)
 
 
+def vector_entries(vec: Column) -> Column:
+    """The (index, value) entries of a Spark ML vector column, unpacked in the JVM."""
+    schema = "v struct<type: tinyint, size: int, indices: array<int>, values: array<double>>"
+    parsed = F.from_json(F.to_json(F.struct(vec.alias("v"))), schema)["v"]
+    dense_idx = F.sequence(F.lit(0), F.size(parsed["values"]) - 1)
+    idx = F.when(parsed["type"] == 0, parsed["indices"]).otherwise(dense_idx)
+    return F.arrays_zip(idx.alias("index"), parsed["values"].alias("value"))
+
+
 def hashed_term_frequencies(df: DataFrame, num_features: int = 2 ** 18, tokens_col: str = "filtered_tokens",
                             keys: list[str] | None = None) -> DataFrame:
-    """Hashed term frequencies per document: MurmurHash3 (seed 42) of the token, modulo the size.
+    """Hashed term frequencies per document via Spark ML's ``HashingTF``.
 
-    Spark's ``hash`` is 32-bit MurmurHash3 x86 with seed 42 over UTF-8 bytes, the
-    same function ``HashingTF`` uses, so buckets agree with Spark ML.
+    A token's bucket is the standard 32-bit MurmurHash3 (x86, seed 42) of its
+    UTF-8 bytes modulo the size.  (SQL ``hash()`` differs from the standard on
+    byte lengths that are not multiples of 4, so it is not used.)  The sparse
+    vectors are unpacked to rows without leaving the JVM.
     """
+    from pyspark.ml.feature import HashingTF
+
     keys = keys or ["doc_id", "kind", "source_id"]
-    occ = df.select(*keys, F.explode(F.col(tokens_col)).alias("token"))
-    buckets = occ.select(*keys, F.pmod(F.hash(F.col("token")), F.lit(num_features)).cast("int").alias("bucket"))
-    return buckets.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).cast("double").alias("tf"))
+    hashed = HashingTF(inputCol=tokens_col, outputCol="__tf", numFeatures=num_features).transform(
+        df.select(*keys, tokens_col))
+    entries = hashed.select(*keys, F.inline(vector_entries(F.col("__tf"))))
+    return entries.select(*keys, F.col("index").cast("int").alias("bucket"), F.col("value").alias("tf"))
 
 
 def persist_vocabulary(vocab: DataFrame, path: str) -> DataFrame:

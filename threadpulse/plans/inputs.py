@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.config import TrendConfig
 from threadpulse.plans.trends import TrendJob
+from threadpulse.session import ensure_worker_python
 from threadpulse.sources.tables import read_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_worker_python(spark)
     return read_table(spark, folder, name)
 
 

@@ -7,6 +7,8 @@ setting is absent, which is the case for local runs and tests.
 
 from __future__ import annotations
 
+import os
+import sys
 import tempfile
 import uuid
 
@@ -15,6 +17,7 @@ from pyspark.sql import SparkSession
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "threadpulse") -> SparkSession:
     """A local session configured the way the library expects (UTC, AQE, no UI)."""
+    os.environ.setdefault("PYSPARK_PYTHON", sys.executable)
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -31,9 +34,37 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "threa
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    ensure_worker_python(spark)
     return spark
 
 
+def ensure_worker_python(spark: SparkSession) -> None:
+    """In local mode, run Python workers with this interpreter unless one is configured.
+
+    Grouped pandas kernels need workers with the same Python and libraries as
+    the calling process; on a cluster the deployment names the interpreter.
+    """
+    _ship_package_by_value()
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    if os.environ.get("PYSPARK_PYTHON") or spark.conf.get("spark.pyspark.python", None):
+        return
+    sc.pythonExec = sys.executable
+
+
+def _ship_package_by_value() -> None:
+    """Pickle this package's kernels by value, so workers need not have it installed."""
+    from pyspark import cloudpickle
+
+    import threadpulse
+
+    try:
+        cloudpickle.register_pickle_by_value(threadpulse)
+    except ValueError:
+        pass
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The checkpoint folder the session names, or None when it is unset."""
     sc = spark.sparkContext
