@@ -109,3 +109,97 @@ def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct authors and exact documents per week."""
     return profile.approx_distinct_authors(build_documents(spark, folder))
+
+
+# DuckDB statements of the lookups and profiles above (default parameters).
+USABLE_TEXT_POSTS_SQL = """
+WITH docs AS (
+  SELECT 'comment' AS kind, id AS source_id, substr(link_id, 4) AS thread_id, created_utc, author, score,
+         body AS text
+  FROM comments WHERE created_utc >= 1356998400
+  UNION ALL
+  SELECT 'submission', id, id, created_utc, author, score, concat_ws(' ', selftext, title)
+  FROM submissions WHERE created_utc >= 1356998400
+)
+SELECT kind, source_id, thread_id, make_timestamp(created_utc * 1000000) AS created,
+       CAST(ceil((floor(created_utc / 86400) - 15706) / 7.0) AS BIGINT) AS week, author, score, text
+FROM docs
+WHERE text IS NOT NULL AND NOT contains(text, '[deleted]') AND NOT contains(text, '[removed]')
+"""
+
+ORPHAN_COMMENTS_SQL = """
+SELECT c.id, regexp_extract(c.link_id, '[^_]*$') AS thread_id, c.created_utc, c.author, c.body, c.id AS title
+FROM comments c
+WHERE NOT EXISTS (SELECT 1 FROM submissions s WHERE s.id = regexp_extract(c.link_id, '[^_]*$'))
+"""
+
+DAILY_ACTIVITY_SQL = """
+WITH v AS (
+  SELECT 'comments' AS kind, created_utc FROM comments
+  UNION ALL SELECT 'submissions', created_utc FROM submissions
+), d AS (
+  SELECT DISTINCT kind, created_utc FROM v WHERE created_utc IS NOT NULL AND created_utc <> 0
+), c AS (
+  SELECT kind, DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS day, count(*) AS n
+  FROM d GROUP BY ALL
+), cal AS (
+  SELECT kind, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM c GROUP BY kind
+)
+SELECT cal.kind, cal.day, CAST(coalesce(c.n, 0) AS BIGINT) AS posts
+FROM cal LEFT JOIN c USING (kind, day)
+"""
+
+MONTHLY_ACTIVITY_SQL = """
+WITH v AS (
+  SELECT 'comments' AS kind, created_utc FROM comments
+  UNION ALL SELECT 'submissions', created_utc FROM submissions
+), d AS (
+  SELECT DISTINCT kind, created_utc FROM v WHERE created_utc IS NOT NULL AND created_utc <> 0
+), c AS (
+  SELECT kind, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER)) AS DATE)
+         AS month, count(*) AS n
+  FROM d GROUP BY ALL
+), cal AS (
+  SELECT kind, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM c GROUP BY kind
+)
+SELECT cal.kind, cal.month, CAST(coalesce(c.n, 0) AS BIGINT) AS posts
+FROM cal LEFT JOIN c USING (kind, month)
+"""
+
+MONTHLY_MAX_SUBSCRIBERS_SQL = """
+WITH m AS (
+  SELECT community,
+         CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER)) AS DATE) AS month,
+         max(coalesce(subscribers, 0)) AS max_subscribers
+  FROM submissions GROUP BY ALL
+), cal AS (
+  SELECT community, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM m GROUP BY community
+)
+SELECT cal.community, cal.month, CAST(m.max_subscribers AS BIGINT) AS max_subscribers
+FROM cal LEFT JOIN m USING (community, month)
+"""
+
+WEEK_PROFILE_SQL = """
+WITH docs AS (
+  SELECT created_utc FROM comments WHERE created_utc >= 1356998400
+  UNION ALL SELECT created_utc FROM submissions WHERE created_utc >= 1356998400
+)
+SELECT CAST(ceil((floor(created_utc / 86400) - 15706) / 7.0) AS BIGINT) AS week,
+       make_timestamp(min(created_utc) * 1000000) AS first_created, CAST(count(*) AS BIGINT) AS docs
+FROM docs GROUP BY 1
+"""
+
+TOP_AUTHORS_SQL = """
+WITH v AS (
+  SELECT 'comments' AS kind, author FROM comments
+  UNION ALL SELECT 'submissions', author FROM submissions
+), c AS (
+  SELECT kind, author, count(*) AS posts FROM v WHERE author IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY kind ORDER BY posts DESC, author) AS rank FROM c
+)
+SELECT kind, CAST(rank AS INTEGER) AS rank, author, CAST(posts AS BIGINT) AS posts FROM r WHERE rank <= 25
+"""

@@ -140,3 +140,15 @@ def thread_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per week and burst term: totals and the threads behind them."""
     return attr.weekly_digest(trend_job(spark, folder).attribution)
+
+
+# DuckDB statement of thread_dimension with the default start year (2013-01-01 is
+# epoch second 1356998400 and day 15706 since 1970-01-01).
+THREAD_DIMENSION_SQL = """
+SELECT id AS title_link_id,
+       make_timestamp(created_utc * 1000000) AS created,
+       CAST(ceil((floor(created_utc / 86400) - 15706) / 7.0) AS BIGINT) AS week,
+       author, title, score
+FROM submissions
+WHERE created_utc >= 1356998400
+"""
