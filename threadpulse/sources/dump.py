@@ -137,7 +137,7 @@ def read_zstd_lines(spark: SparkSession, paths: list[str], batch_lines: int = 65
                 dctx = zstandard.ZstdDecompressor(max_window_size=ZSTD_MAX_WINDOW)
                 names, nos, texts = [], [], []
                 fs, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
-                with fs.open_input_stream(inner) as fh, dctx.stream_reader(fh) as reader:
+                with fs.open_input_stream(inner, compression=None) as fh, dctx.stream_reader(fh) as reader:
                     stream = io.TextIOWrapper(reader, encoding="utf-8", errors="replace", newline="\n")
                     for i, raw in enumerate(stream):
                         names.append(path)

@@ -58,14 +58,28 @@ def read_daily(spark: SparkSession, root: str, post_type: str, schema: str | T.S
     return reader.csv(f"{root.rstrip('/')}/{post_type}")
 
 
+def _csv_field(col: str, dtype: T.DataType):
+    c = F.col(col)
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        text = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
+    else:
+        text = c.cast("string")
+    text = F.when(text == F.lit(""), F.lit("None")).otherwise(text)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(c.isNull(), F.lit("")).otherwise(quoted)
+
+
 def export_csv(df: DataFrame, path: str) -> str:
-    """One header CSV file: every field quoted, quotes doubled, '' as None, null as empty.
+    """One header CSV file: every field quoted, quotes doubled, '' as None, null as an empty field.
 
-    The single file is written by one task, so this is meant for bounded reports.
+    Spark's CSV writer quotes empty null fields under ``quoteAll``, so lines are
+    formatted as text here.  The single file is written by one task, so this is
+    meant for bounded reports.
     """
-    (df.coalesce(1).write.mode("overwrite").option("header", "true").option("quoteAll", "true")
-     .option("escape", '"').option("emptyValue", "None").option("nullValue", "")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss").csv(path))
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+    body = df.select(F.concat_ws(",", *[_csv_field(f.name, f.dataType) for f in df.schema.fields]).alias("value"))
+    head = df.sparkSession.createDataFrame([(header,)], "value string")
+    head.unionByName(body).coalesce(1).write.mode("overwrite").text(path)
     return path
 
 
