@@ -51,14 +51,17 @@ def join_text(*cols: Column) -> Column:
 
 
 def ngrams(tokens: Column, n: int = 2) -> Column:
-    """Space-joined runs of n neighbouring tokens, in order; [] when too short."""
+    """Space-joined runs of n neighbouring tokens, in order; [] when too short.
+
+    The list is shifted with ``slice`` and the shifts are zipped, so the token
+    expression is evaluated a fixed number of times, never once per element.
+    """
     if n < 1:
         raise ValueError("n must be positive")
     if n == 1:
         return tokens
     size = F.size(tokens)
     count = size - F.lit(n - 1)
-    # slice(tokens, j + 1, count) is the list shifted by j; zipping them pairs neighbours.
     shifted = [F.slice(tokens, j + 1, count) for j in range(n)]
     joined = shifted[0]
     for nxt in shifted[1:]:

@@ -74,7 +74,7 @@ def corpus_stats(filtered_docs: DataFrame) -> DataFrame:
         F.countDistinct("author").alias("distinct_authors"),
     )
     # Distinct tokens: explode and deduplicate with a shuffle, rather than one huge set.
-    distinct_tokens = filtered_docs.select(F.explode("tokens").alias("t")).distinct().count()
+    distinct_tokens = filtered_docs.select(F.explode_outer("tokens").alias("t")).filter(F.col("t").isNotNull()).distinct().count()
     out = totals.withColumn("distinct_tokens", F.lit(distinct_tokens))
     return out.select(*[F.col(c).cast("bigint") for c in
                         ["docs", "comment_docs", "submission_docs", "null_text", "tokens", "filtered_tokens",

@@ -29,7 +29,7 @@ def title_weights(submissions: DataFrame) -> DataFrame:
     docs = current_captures(submissions.select("id", "retrieved_on", "score", "title")).select(
         F.col("id").alias("doc"), tokenize(F.col("title")).alias("tokens"))
     n_docs = docs.count()
-    tf = docs.select("doc", F.explode("tokens").alias("term")).groupBy("doc", "term").agg(
+    tf = docs.select("doc", F.explode_outer("tokens").alias("term")).filter(F.col("term").isNotNull()).groupBy("doc", "term").agg(
         F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = df.select("term", "df", (F.log((F.lit(float(n_docs)) + 1) / (F.col("df") + 1)) + 1).alias("idf"))

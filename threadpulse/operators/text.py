@@ -155,7 +155,8 @@ def week_pooled_bigrams(filtered: DataFrame, week_col: str = "week", tokens_col:
     position + 1.  One row per week and pooled bigram, with its count.
     """
     nonempty = filtered.filter(F.size(tokens_col) > 0)
-    inner = nonempty.select(week_col, F.explode(ngrams(F.col(tokens_col), 2)).alias("term"))
+    inner = nonempty.select(week_col, F.explode_outer(ngrams(F.col(tokens_col), 2)).alias("term")).filter(
+        F.col("term").isNotNull())
     ends = nonempty.select(
         week_col, *order_cols,
         F.col(tokens_col)[0].alias("__first"),

@@ -17,7 +17,9 @@ DOC_KEYS = ["doc_id", "kind", "source_id", "thread_id", "week"]
 
 def explode_terms(docs: DataFrame, keys: list[str], terms_col: str = "terms") -> DataFrame:
     """One row per term occurrence, with the given document columns."""
-    return docs.select(*keys, F.explode(F.col(terms_col)).alias("term"))
+    # explode_outer keeps the optimizer from re-evaluating the term list in an inferred filter.
+    exploded = docs.select(*keys, F.explode_outer(F.col(terms_col)).alias("term"))
+    return exploded.filter(F.col("term").isNotNull())
 
 
 def week_term_counts(docs: DataFrame, terms_col: str = "terms", week_col: str = "week") -> DataFrame:

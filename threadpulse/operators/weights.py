@@ -14,7 +14,8 @@ DOC_KEY = ["doc_id", "kind", "source_id"]
 def token_counts(docs: DataFrame, tokens_col: str = "filtered_tokens", keys: list[str] | None = None) -> DataFrame:
     """(document, term, tf) rows: occurrences of each token in each document."""
     keys = keys or DOC_KEY
-    occ = docs.select(*keys, F.explode(F.col(tokens_col)).alias("term"))
+    # explode_outer keeps the optimizer from re-evaluating the token list in an inferred filter.
+    occ = docs.select(*keys, F.explode_outer(F.col(tokens_col)).alias("term")).filter(F.col("term").isNotNull())
     return occ.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
