@@ -31,15 +31,18 @@ def coerce_landed_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_post_versions(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Current capture per comment id, stored as an upsertable table.
+    """Current capture per comment id, kept as an upsertable table.
 
-    The table is built in two batches (rows before and after the median
-    retrieval split are not needed: any split works), the second merged into the
-    first, which must equal merging everything at once.
+    The comments arrive in two batches (split by a hash of the whole row); the
+    first creates the table and the second is merged into it by id, rewriting
+    only the id buckets it touches.  By the merge rule the result equals merging
+    all rows at once.
     """
     comments = table(spark, folder, "comments").select(*MERGE_COLUMNS)
+    half = F.pmod(F.xxhash64(*[F.col(c) for c in MERGE_COLUMNS]), F.lit(2)) == 0
     path = out_path or scratch_path(spark, "merged-comments")
-    return posts.merge_into(None, comments, path)
+    posts.merge_into(None, comments.filter(half), path)
+    return posts.merge_into(path, comments.filter(~half), path)
 
 
 def extract_daily_posts(spark: SparkSession, folder: str, as_of: dt.date = dt.date(2023, 5, 10),

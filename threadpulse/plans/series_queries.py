@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from threadpulse.config import TrendConfig
 from threadpulse.operators import attribution as attr
 from threadpulse.operators import bursts, profile, series
 from threadpulse.plans.inputs import table, trend_job
