@@ -123,8 +123,10 @@ def author_posts(docs: DataFrame, author: str | None = None, thread: str | None
     kept = docs.filter(F.col("author") == F.lit(author)) if author is not None else docs.filter(
         F.col("thread_id") == F.lit(thread)
     )
+    # created, kind, source id, text; score and thread id only break ties between recaptures.
     order = [F.col("created").asc_nulls_first(), F.col("kind").asc_nulls_first(),
-             F.col("source_id").asc_nulls_first(), F.col("text").asc_nulls_first()]
+             F.col("source_id").asc_nulls_first(), F.col("text").asc_nulls_first(),
+             F.col("score").asc_nulls_first(), F.col("thread_id").asc_nulls_first()]
     from threadpulse.operators.common import rank_in_order
 
     ranked = rank_in_order(kept, order, "pos")
@@ -205,6 +207,8 @@ def current_captures(posts: DataFrame, key: str = "id") -> DataFrame:
     order = [F.col("retrieved_on").desc_nulls_last(), F.col("score").desc_nulls_last()]
     if text_col:
         order.append(F.col(text_col).desc_nulls_last())
+    # Captures still tied differ only in other fields; prefer filled values so the choice is deterministic.
+    order += [F.col(c).desc_nulls_last() for c in cols if c not in (key, "retrieved_on", "score", text_col)]
     w = Window.partitionBy(key).orderBy(*order)
     return posts.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 

@@ -61,8 +61,12 @@ def coerce_landed(landed: DataFrame) -> DataFrame:
 def merge_versions(posts: DataFrame, columns: list[str] | None = None, key: str = "id") -> DataFrame:
     """One current row per id: largest retrieved_on, then score, then body (nulls lowest)."""
     text_col = "body" if "body" in posts.columns else "title"
-    w = Window.partitionBy(key).orderBy(F.col("retrieved_on").desc_nulls_last(), F.col("score").desc_nulls_last(),
-                                        F.col(text_col).desc_nulls_last())
+    order = [F.col("retrieved_on").desc_nulls_last(), F.col("score").desc_nulls_last(),
+             F.col(text_col).desc_nulls_last()]
+    # Captures still tied differ only in other fields; prefer filled values so the choice is deterministic.
+    order += [F.col(c).desc_nulls_last() for c in (columns or posts.columns)
+              if c not in (key, "retrieved_on", "score", text_col)]
+    w = Window.partitionBy(key).orderBy(*order)
     current = posts.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
     return current.select(*(columns or posts.columns))
 

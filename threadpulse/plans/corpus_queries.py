@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.operators import documents, profile, text
 from threadpulse.plans.inputs import table
+from threadpulse.plans import trend_queries as tq
 from threadpulse.plans.trend_queries import build_documents
 
 
@@ -203,3 +204,63 @@ WITH v AS (
 )
 SELECT kind, CAST(rank AS INTEGER) AS rank, author, CAST(posts AS BIGINT) AS posts FROM r WHERE rank <= 25
 """
+
+TOP_POSTS_PER_WEEK_SQL = "WITH " + tq.DOCUMENTS_CTE + """,
+kept AS (SELECT DISTINCT week, kind, source_id, score, text FROM docs WHERE score IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY week ORDER BY score DESC, kind, source_id, text NULLS FIRST) AS rank
+  FROM kept
+)
+SELECT CAST(week AS BIGINT) AS week, CAST(rank AS INTEGER) AS rank, kind, source_id, score, text
+FROM ranked WHERE rank <= 20
+"""
+
+CORPUS_STATS_SQL = "WITH " + tq.TERMS_CTE + """
+SELECT CAST((SELECT count(*) FROM docs) AS BIGINT) AS docs,
+       CAST((SELECT count(*) FROM docs WHERE kind = 'comment') AS BIGINT) AS comment_docs,
+       CAST((SELECT count(*) FROM docs WHERE kind = 'submission') AS BIGINT) AS submission_docs,
+       CAST((SELECT count(*) FROM docs WHERE text IS NULL) AS BIGINT) AS null_text,
+       CAST((SELECT coalesce(sum(len(tokens)), 0) FROM tok) AS BIGINT) AS tokens,
+       CAST((SELECT count(*) FROM filt) AS BIGINT) AS filtered_tokens,
+       CAST((SELECT count(DISTINCT t) FROM occ) AS BIGINT) AS distinct_tokens,
+       CAST((SELECT count(DISTINCT author) FROM docs) AS BIGINT) AS distinct_authors
+"""
+
+SEARCH_TEXT_SQL = "WITH " + tq.DOCUMENTS_CTE + """
+SELECT kind, source_id, thread_id, make_timestamp(created_utc * 1000000) AS created, week, text
+FROM docs
+WHERE text IS NOT NULL AND contains(lower(replace(text, 'İ', 'i' || chr(775))), 'final exam')
+"""
+
+AUTHOR_POSTS_SQL = "WITH " + tq.DOCUMENTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY created_utc NULLS FIRST, kind NULLS FIRST, source_id NULLS FIRST,
+                                      text NULLS FIRST, score NULLS FIRST, thread_id NULLS FIRST) AS INTEGER) AS rank,
+       kind, source_id, thread_id, make_timestamp(created_utc * 1000000) AS created, author, score, text
+FROM docs WHERE author = '[deleted]'
+"""
+
+CORPUS_WITH_TITLES_SQL = """
+SELECT id AS source_id, regexp_extract(link_id, '[^_]*$') AS thread_id, make_timestamp(created_utc * 1000000) AS created,
+       author, score, CAST(NULL AS VARCHAR) AS permalink, body AS text, false AS is_title
+FROM comments
+UNION ALL
+SELECT id, id, make_timestamp(created_utc * 1000000), author, score, permalink, selftext, false FROM submissions
+UNION ALL
+SELECT id, id, make_timestamp(created_utc * 1000000), author, score, permalink, title, true FROM submissions
+"""
+
+# Current capture of each submission id: latest retrieval, then score, then title (nulls lowest).
+CURRENT_SUBMISSIONS_CTE = """
+current_subs AS (
+  SELECT id, title, permalink FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, score DESC NULLS LAST,
+                                 title DESC NULLS LAST, permalink DESC NULLS LAST) AS rn
+    FROM submissions
+  ) WHERE rn = 1
+)"""
+
+ENRICH_COMMENTS_SQL = "WITH " + CURRENT_SUBMISSIONS_CTE + """
+SELECT c.id, regexp_extract(c.link_id, '[^_]*$') AS thread_id, c.created_utc, c.author, c.body, c.score,
+       s.title, s.permalink
+FROM comments c LEFT JOIN current_subs s ON s.id = regexp_extract(c.link_id, '[^_]*$')
+"""

@@ -100,3 +100,33 @@ def convert_dump(spark: SparkSession, folder: str, post_type: str = "comments",
         rows.write.mode("overwrite").parquet(out_path)
         return spark.read.parquet(out_path)
     return rows
+
+
+# DuckDB statements of the typed-record queries.
+COERCE_LANDED_TYPES_SQL = """
+WITH typed AS (
+  SELECT row_id, post_type, id,
+         CASE WHEN regexp_full_match(trim(created_utc), '-?[0-9]{1,18}') THEN CAST(trim(created_utc) AS BIGINT)
+              WHEN regexp_full_match(trim(created_utc), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN CAST(epoch(try_strptime(trim(created_utc), '%Y-%m-%d %H:%M:%S')) AS BIGINT) END AS created_utc,
+         CASE WHEN author = 'None' THEN NULL ELSE author END AS author,
+         CASE WHEN body = 'None' THEN NULL ELSE body END AS body,
+         coalesce(CASE WHEN regexp_full_match(trim(score), '[+-]?[0-9]+') THEN TRY_CAST(trim(score) AS BIGINT) END, 0)
+           AS score,
+         coalesce(CASE WHEN regexp_full_match(trim(num_comments), '[+-]?[0-9]+')
+                       THEN TRY_CAST(trim(num_comments) AS BIGINT) END, 0) AS num_comments
+  FROM landed_rows
+)
+SELECT row_id, post_type, id, created_utc, make_timestamp(created_utc * 1000000) AS created, author, body, score,
+       num_comments
+FROM typed
+"""
+
+MERGE_POST_VERSIONS_SQL = """
+SELECT id, link_id, created_utc, retrieved_on, author, body, score, edited FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, score DESC NULLS LAST,
+                               body DESC NULLS LAST, link_id DESC NULLS LAST, created_utc DESC NULLS LAST,
+                               author DESC NULLS LAST, edited DESC NULLS LAST) AS rn
+  FROM comments
+) WHERE rn = 1
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadpulse.operators import attribution as attr
 from threadpulse.operators import bursts, profile, series
+from threadpulse.plans import corpus_queries as cq
+from threadpulse.plans import trend_queries as tq
 from threadpulse.plans.inputs import table, trend_job
 from threadpulse.session import scratch_path
 from threadpulse.sources.writers import export_csv
@@ -110,3 +112,35 @@ def term_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return series_correlation(job.series, watch)
 
 
+
+
+# DuckDB statements over the dense series of the trend job's defaults.
+TERM_PEAK_WEEK_SQL = "WITH " + tq.TERMS_CTE + """
+SELECT term, CAST(min(week) FILTER (WHERE y = peak) AS INTEGER) AS peak_week, CAST(max(peak) AS BIGINT) AS peak_y
+FROM (SELECT *, max(y) OVER (PARTITION BY term) AS peak FROM series) GROUP BY term
+"""
+
+TERM_SHARE_SQL = "WITH " + tq.TERMS_CTE + """
+SELECT term, week, CASE WHEN total <> 0 THEN CAST(y AS DOUBLE) / total END AS share
+FROM (SELECT *, sum(y) OVER (PARTITION BY term) AS total FROM series)
+"""
+
+SUSTAINED_RUNS_SQL = "WITH " + tq.TERMS_CTE + """,
+above AS (
+  SELECT term, week, y FROM (SELECT *, stddev_pop(y) OVER (PARTITION BY term) AS s FROM series) WHERE y > 1.96 * s
+),
+grouped AS (SELECT *, week - row_number() OVER (PARTITION BY term ORDER BY week) AS g FROM above)
+SELECT term, CAST(min(week) AS INTEGER) AS start_week, CAST(count(*) AS INTEGER) AS length,
+       CAST(max(y) AS BIGINT) AS max_y
+FROM grouped GROUP BY term, g HAVING count(*) >= 4
+"""
+
+TOP_THREADS_FOR_TERM_SQL = "WITH " + tq.TERMS_CTE + "," + cq.CURRENT_SUBMISSIONS_CTE + """,
+hit AS (SELECT DISTINCT doc, thread_id FROM terms WHERE term = 'exam'),
+counted AS (SELECT thread_id, count(*) AS docs FROM hit GROUP BY thread_id),
+top AS (
+  SELECT *, row_number() OVER (ORDER BY docs DESC, thread_id NULLS FIRST) AS rank FROM counted QUALIFY rank <= 25
+)
+SELECT CAST(top.rank AS INTEGER) AS rank, top.thread_id, CAST(top.docs AS BIGINT) AS docs, s.title
+FROM top LEFT JOIN current_subs s ON s.id = top.thread_id
+"""

@@ -152,3 +152,135 @@ SELECT id AS title_link_id,
 FROM submissions
 WHERE created_utc >= 1356998400
 """
+
+
+# DuckDB building blocks for the statements below (default options: start year
+# 2013, filtered bigrams).  DuckDB lower-cases U+0130 to a bare 'i' where full
+# Unicode rules give 'i' plus U+0307, so that letter is expanded before lower().
+DOCUMENTS_CTE = """
+docs AS (
+  SELECT row_number() OVER () AS doc, kind, source_id, thread_id, created_utc,
+         CAST(ceil((floor(created_utc / 86400) - 15706) / 7.0) AS BIGINT) AS week, author, score, text
+  FROM (
+    SELECT 'comment' AS kind, id AS source_id, substr(link_id, 4) AS thread_id, created_utc, author, score,
+           body AS text
+    FROM comments WHERE created_utc >= 1356998400
+    UNION ALL
+    SELECT 'submission', id, id, created_utc, author, score, concat_ws(' ', selftext, title)
+    FROM submissions WHERE created_utc >= 1356998400
+  )
+)"""
+
+TERMS_CTE = DOCUMENTS_CTE + """,
+tok AS (
+  SELECT doc, kind, source_id, thread_id, week,
+         regexp_extract_all(
+           regexp_replace(lower(replace(coalesce(text, ''), 'İ', 'i' || chr(775))), '[!-/:-@\\[-`{-~]', '', 'g'),
+           '[^\\t-\\r\\x1c-\\x20\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+')
+           AS tokens
+  FROM docs
+),
+stops AS (SELECT DISTINCT lower(word) AS w FROM stop_words WHERE word IS NOT NULL),
+occ AS (
+  SELECT doc, kind, source_id, thread_id, week, unnest(tokens) AS t, unnest(range(len(tokens))) AS pos FROM tok
+),
+filt AS (
+  SELECT o.*, row_number() OVER (PARTITION BY doc ORDER BY pos) AS fpos
+  FROM occ o WHERE NOT EXISTS (SELECT 1 FROM stops WHERE stops.w = lower(o.t))
+),
+terms AS (
+  SELECT doc, kind, source_id, thread_id, week, t AS term FROM filt
+  UNION ALL
+  SELECT a.doc, a.kind, a.source_id, a.thread_id, a.week, a.t || ' ' || b.t
+  FROM filt a JOIN filt b ON a.doc = b.doc AND b.fpos = a.fpos + 1
+),
+week_counts AS (SELECT week, term, count(*) AS n FROM terms GROUP BY ALL),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY total DESC, term) - 1 AS INTEGER) AS term_id, term, df, total
+  FROM (SELECT term, count(*) AS df, sum(n) AS total FROM week_counts GROUP BY term HAVING count(*) >= 10)
+),
+frequent AS (SELECT term_id, term, total FROM vocab WHERE total >= 200 AND term_id < 1048576),
+series AS (
+  SELECT f.term, CAST(w.week AS INTEGER) AS week, CAST(coalesce(c.n, 0) AS BIGINT) AS y
+  FROM frequent f CROSS JOIN (SELECT unnest(range(1, 575)) AS week) w
+  LEFT JOIN week_counts c ON c.term = f.term AND c.week = w.week
+)"""
+
+WEEK_TERM_COUNTS_SQL = "WITH " + TERMS_CTE + """
+SELECT CAST(week AS BIGINT) AS week, term, CAST(n AS BIGINT) AS n FROM week_counts
+"""
+
+TERM_TOTALS_SQL = "WITH " + TERMS_CTE + """
+SELECT term, CAST(count(*) AS BIGINT) AS total, CAST(count(DISTINCT doc) AS BIGINT) AS docs FROM terms GROUP BY term
+"""
+
+WEEK_VOCABULARY_SQL = "WITH " + TERMS_CTE + """
+SELECT term_id, term, CAST(df AS BIGINT) AS df, CAST(total AS BIGINT) AS total FROM vocab WHERE term_id < 1048576
+"""
+
+FREQUENT_TERMS_SQL = "WITH " + TERMS_CTE + """
+SELECT term_id, term, CAST(total AS BIGINT) AS total FROM frequent
+"""
+
+DENSE_TERM_SERIES_SQL = "WITH " + TERMS_CTE + """
+SELECT term, week, y FROM series
+"""
+
+DOC_TERM_COUNTS_SQL = "WITH " + TERMS_CTE + """
+SELECT t.kind, t.source_id, t.thread_id, CAST(t.week AS BIGINT) AS week, v.term_id, t.term,
+       CAST(count(*) AS BIGINT) AS n
+FROM terms t JOIN vocab v ON v.term = t.term AND v.term_id < 1048576
+GROUP BY t.doc, t.kind, t.source_id, t.thread_id, t.week, v.term_id, t.term
+"""
+
+# Burst peaks: one-sided 52-week trend, phase means, residuals, then k = 5 and a
+# floor of 50 on values rounded to 9 decimals.
+PEAKS_CTE = TERMS_CTE + """,
+trended AS (
+  SELECT term, week, CAST(y AS DOUBLE) AS y, row_number() OVER w - 1 AS i,
+         CASE WHEN row_number() OVER w - 1 >= 52 THEN
+           (y / 2.0 + sum(y) OVER (w ROWS BETWEEN 51 PRECEDING AND 1 PRECEDING) + lag(y, 52) OVER w / 2.0) / 52
+         END AS trend
+  FROM series WINDOW w AS (PARTITION BY term ORDER BY week)
+),
+phases AS (SELECT term, i % 52 AS phase, avg(y - trend) AS pm FROM trended GROUP BY ALL),
+phase_mean AS (SELECT term, avg(pm) AS m FROM phases GROUP BY term),
+parts AS (
+  SELECT t.term, t.week, t.y, t.trend, p.pm - q.m AS seasonal, t.y - t.trend - (p.pm - q.m) AS resid
+  FROM trended t JOIN phases p ON p.term = t.term AND p.phase = t.i % 52 JOIN phase_mean q ON q.term = t.term
+),
+thresholds AS (SELECT term, avg(resid) + 5 * stddev_pop(resid) AS threshold FROM parts GROUP BY term),
+peaks AS (
+  SELECT p.term, p.week FROM parts p JOIN thresholds h USING (term)
+  WHERE p.resid IS NOT NULL AND round(p.resid, 9) > round(h.threshold, 9) AND round(p.resid, 9) > 50
+),
+bursts AS (
+  SELECT f.term, f.term_id, CAST(min(p.week) AS INTEGER) AS peak_time
+  FROM peaks p JOIN frequent f USING (term) GROUP BY f.term, f.term_id
+)"""
+
+THREAD_ATTRIBUTION_SQL = "WITH " + PEAKS_CTE + """,
+hits AS (
+  SELECT t.doc, t.thread_id, t.week, b.term, b.term_id, b.peak_time, count(*) AS n
+  FROM terms t JOIN bursts b USING (term) GROUP BY ALL
+),
+agg AS (
+  SELECT thread_id, week, term, term_id, peak_time, sum(n) AS occ, count(*) AS docs FROM hits GROUP BY ALL
+),
+threads AS (SELECT DISTINCT id, author, title FROM submissions WHERE created_utc >= 1356998400)
+SELECT a.thread_id AS agg_link_id, CAST(a.occ AS BIGINT) AS num_occurrences_agg, th.author, th.title,
+       CAST(a.week AS BIGINT) AS agg_week, a.term_id, a.term, CAST(a.docs AS BIGINT) AS term_count, a.peak_time,
+       CAST(DATE '2013-01-01' + CAST((a.week - 1) * 7 AS INTEGER) AS DATE) AS converted_week
+FROM agg a JOIN threads th ON th.id = a.thread_id
+"""
+
+BURST_TERM_HITS_SQL = "WITH " + PEAKS_CTE + """
+SELECT t.kind, t.source_id, t.thread_id, CAST(t.week AS BIGINT) AS week, b.term_id, b.term,
+       CAST(count(*) AS INTEGER) AS count, b.peak_time
+FROM terms t JOIN bursts b USING (term)
+GROUP BY t.doc, t.kind, t.source_id, t.thread_id, t.week, b.term_id, b.term, b.peak_time
+"""
+
+RESIDUAL_PEAK_WEEKS_SQL = "WITH " + PEAKS_CTE + """
+SELECT term, week FROM peaks
+"""
