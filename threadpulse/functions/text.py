@@ -36,6 +36,15 @@ def tokenize_whitespace(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN), 0)
 
 
+# Words, or runs of punctuation, as separate tokens (an approximation of word tokenizers).
+WORD_OR_PUNCT = r"[\p{L}\p{N}_]+(?:'[\p{L}]+)?|[^\p{L}\p{N}_\s]+"
+
+
+def tokenize_words(text: Column) -> Column:
+    """Lower-cased words and punctuation runs as separate tokens."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_OR_PUNCT), 0)
+
+
 def thread_id(link_id: Column, mode: str = "prefix") -> Column:
     """Thread id of a link id: drop the 3-character prefix, or keep what follows the last '_'."""
     if mode == "prefix":

@@ -86,3 +86,15 @@ def day_index(epoch: Column, origin_day: int | Column) -> Column:
 def week_label(week: Column, start_year: int) -> Column:
     """Label date of a week: 1 January of start_year plus (week - 1) * 7 days."""
     return F.date_add(F.lit(dt.date(start_year, 1, 1)), ((week - 1) * 7).cast("int"))
+
+
+def days_since_first(df, col: str = "created_utc", out: str = "day"):
+    """Whole 24-hour spans since the earliest timestamp of the table.
+
+    The earliest timestamp is one scalar aggregate, computed first and then
+    used as a literal.
+    """
+    first = df.agg(F.min(col).alias("m")).collect()[0]["m"]
+    if first is None:
+        return df.withColumn(out, F.lit(None).cast("bigint"))
+    return df.withColumn(out, F.floor((F.col(col) - F.lit(int(first))) / F.lit(SECONDS_PER_DAY)).cast("bigint"))

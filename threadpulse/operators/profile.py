@@ -91,3 +91,19 @@ def approx_distinct_authors(docs: DataFrame, bucket: str = "week", rsd: float =
 def field_counts(df: DataFrame) -> DataFrame:
     """Non-null count per column (one row, one column per input column)."""
     return df.agg(*[F.count(F.col(c)).alias(c) for c in df.columns])
+
+
+def dedupe(df: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Keep the first row per key by an explicit order (deterministic, unlike dropDuplicates)."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+
+
+def group_sum(df: DataFrame, keys: list[str], col: str, out: str | None = None) -> DataFrame:
+    """Sum of a column per key combination."""
+    return df.groupBy(*keys).agg(F.sum(col).alias(out or f"sum_{col}"))
+
+
+def ranked(df: DataFrame, order: list, k: int, offset: int = 0) -> DataFrame:
+    """Rows offset+1 .. offset+k of a total order (a page of a sorted report)."""
+    return df.orderBy(*order).offset(offset).limit(k)

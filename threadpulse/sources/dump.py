@@ -107,6 +107,26 @@ def malformed_count(lines: DataFrame, post_type: str | None = None) -> int:
     return parsed.filter(F.col("status") == "malformed").count()
 
 
+CORRUPT_COLUMN = "_corrupt_record"
+
+
+def read_ndjson(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Newline-delimited JSON read against a schema, permissively.
+
+    Returns (rows, malformed): rows that parse, with the schema's columns, and
+    the raw text of lines that do not.  Count the second to report how many
+    lines were skipped.
+    """
+    with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    df = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
+          .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).option("allowNonNumericNumbers", "true").json(path))
+    # Spark refuses queries that touch only the corrupt column of an uncached scan, so split a cached frame.
+    df = df.persist()
+    good = df.filter(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+    bad = df.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(CORRUPT_COLUMN)
+    return good, bad
+
+
 ZSTD_MAX_WINDOW = 2 ** 31
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),

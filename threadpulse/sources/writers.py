@@ -96,3 +96,17 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer: bool = False, m
 
 def today_utc() -> dt.date:
     return dt.datetime.now(dt.timezone.utc).date()
+
+
+def write_as(df: DataFrame, path: str, fmt: str, mode: str = "overwrite") -> str:
+    """Write rows as 'parquet', 'json' (NDJSON) or 'csv' (with header, doubled quotes)."""
+    writer = df.write.mode(mode)
+    if fmt == "parquet":
+        writer.parquet(path)
+    elif fmt == "json":
+        writer.json(path)
+    elif fmt == "csv":
+        writer.option("header", "true").option("escape", '"').csv(path)
+    else:
+        raise ValueError(f"unknown format {fmt!r}")
+    return path
