@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadpulse.operators.common import rank_in_order
+from threadpulse.operators.common import by_key_for_kernels, rank_in_order
 from threadpulse.operators.decompose import _trend
 
 
@@ -129,7 +129,7 @@ def zscore_signals(series: DataFrame, lag: int = 52, threshold: float = 10.0, in
                              "signal": sig, "mean": mean, "std": std}).replace({np.nan: None})
 
     schema = f"{key} string, {bucket} int, signal int, mean double, std double"
-    return series.select(key, bucket, value).groupBy(key).applyInPandas(per_key, schema)
+    return by_key_for_kernels(series.select(key, bucket, value), key).groupBy(key).applyInPandas(per_key, schema)
 
 
 def sustained_runs(series: DataFrame, z: float = 1.96, min_len: int = 4, key: str = "term",

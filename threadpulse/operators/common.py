@@ -65,3 +65,30 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """The first k rows overall by ``order``, ranked from 1 (a bounded report)."""
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def spread(df: DataFrame, key: str, min_partitions: int | None = None) -> DataFrame:
+    """Spread a frame over at least the cluster's parallelism before CPU-heavy work.
+
+    Scans of a few large files can yield fewer partitions than there are cores;
+    then rows are hash-distributed on a unique, deterministic key (no sort is
+    needed, unlike round robin).  Large inputs, which already arrive in many
+    splits, pass through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.col(key))
+
+
+def by_key_for_kernels(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition on ``key`` into a fixed number of partitions for grouped Python kernels.
+
+    Per-key series are small in bytes but costly in CPU, so adaptive execution
+    would coalesce their shuffle into very few tasks; an explicit partition
+    count (the larger of the parallelism and the shuffle setting) is kept as
+    given, and the grouping that follows reuses this partitioning.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, F.col(key))

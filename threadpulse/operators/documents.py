@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.text import join_text, thread_id
 from threadpulse.functions.time import to_time, week_index, year_start_epoch
+from threadpulse.operators.common import spread
 
 DOC_COLUMNS = ["doc_id", "kind", "source_id", "thread_id", "created", "week", "author", "score", "text"]
 
@@ -52,7 +53,7 @@ def submission_docs(submissions: DataFrame, start_year: int = 2013) -> DataFrame
 def build_documents(comments: DataFrame, submissions: DataFrame, start_year: int = 2013) -> DataFrame:
     """One document per comment or submission row created in start_year or later (UTC)."""
     docs = comment_docs(comments, start_year).unionByName(submission_docs(submissions, start_year))
-    return docs.select(
+    out = docs.select(
         F.monotonically_increasing_id().alias("doc_id"),
         "kind",
         "source_id",
@@ -63,6 +64,8 @@ def build_documents(comments: DataFrame, submissions: DataFrame, start_year: int
         "score",
         "text",
     )
+    # Tokenizing is the heaviest per-row work downstream; keep every core busy.
+    return spread(out, "doc_id")
 
 
 def thread_dimension(submissions: DataFrame, start_year: int = 2013) -> DataFrame:
