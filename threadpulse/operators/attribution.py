@@ -23,11 +23,34 @@ def burst_terms(summary: DataFrame) -> DataFrame:
                           F.array_min("peak_weeks").cast("int").alias("peak_time"))
 
 
+# Burst or watched term lists up to this size are applied as an inline hash set.
+INLINE_TERM_LIMIT = 50_000
+
+
+def _inline_terms(terms: DataFrame, col: str = "term") -> list[str] | None:
+    rows = terms.select(col).distinct().limit(INLINE_TERM_LIMIT + 1).collect()
+    if len(rows) > INLINE_TERM_LIMIT:
+        return None
+    return sorted(r[col] for r in rows if r[col] is not None)
+
+
 def term_hits(terms_docs: DataFrame, summary: DataFrame,
               keys: tuple[str, ...] = ("doc_id", "kind", "source_id", "thread_id", "week")) -> DataFrame:
-    """Each burst term in each document, with its count there and its first peak."""
-    occ = explode_terms(terms_docs, list(keys))
-    hits = join_small(occ, burst_terms(summary), "term")
+    """Each burst term in each document, with its count there and its first peak.
+
+    When the burst list is within the inline bound, each document's term list
+    is filtered against it before exploding, so only burst-term occurrences
+    become rows; otherwise every occurrence is joined to the burst table.
+    """
+    bursts = burst_terms(summary)
+    chosen = _inline_terms(bursts)
+    if chosen is not None:
+        kept = terms_docs.withColumn("terms", F.filter("terms", lambda t: t.isin(chosen)) if chosen
+                                     else F.array().cast("array<string>"))
+        occ = explode_terms(kept, list(keys))
+    else:
+        occ = explode_terms(terms_docs, list(keys))
+    hits = join_small(occ, bursts, "term")
     counted = hits.groupBy(*keys, "term", "term_id", "peak_time").agg(F.count(F.lit(1)).cast("int").alias("count"))
     return counted
 

@@ -22,17 +22,18 @@ def densify(counts: DataFrame, keys: DataFrame, first: int, last: int, key: str
             bucket: str = "week", value: str = "n", out: str = "y") -> DataFrame:
     """Zero-filled series over buckets first..last for every key of ``keys``.
 
-    Counts are restricted to the keys and the bucket range, gathered per key into a
-    map of at most (last - first + 1) entries, and expanded over the bucket grid.
-    Keys with no count in range still get an all-zero series.
+    Each key expands into its bucket grid (a generator, not a join), and the
+    grid is left-joined to the counts of those keys in range.  Keys with no
+    count in range still get an all-zero series.  The result has exactly
+    keys x buckets rows, the size of the output itself.
     """
     in_range = counts.filter((F.col(bucket) >= F.lit(first)) & (F.col(bucket) <= F.lit(last)))
-    kept = join_small(in_range.select(key, bucket, value), keys.select(key), key, "left_semi")
-    maps = kept.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct(bucket, value))).alias("__m"))
-    grid = keys.select(key).distinct().join(maps, key, "left")
-    dense = F.transform(F.sequence(F.lit(first), F.lit(last)),
-                        lambda b: F.struct(b.alias(bucket), F.coalesce(F.try_element_at(F.col("__m"), b.cast("bigint")), F.lit(0)).cast("bigint").alias(out)))
-    return grid.select(key, F.inline(dense)).select(key, F.col(bucket).cast("int").alias(bucket), out)
+    kept = join_small(in_range.select(key, F.col(bucket).cast("int").alias(bucket), value), keys.select(key), key,
+                      "left_semi")
+    grid = keys.select(key).distinct().select(key, F.explode(F.sequence(F.lit(first), F.lit(last))).alias(bucket))
+    dense = grid.join(kept, [key, bucket], "left")
+    return dense.select(key, F.col(bucket).cast("int").alias(bucket),
+                        F.coalesce(F.col(value), F.lit(0)).cast("bigint").alias(out))
 
 
 def dense_term_series(week_counts: DataFrame, frequent: DataFrame, num_weeks: int = 574) -> DataFrame:

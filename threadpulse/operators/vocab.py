@@ -43,8 +43,9 @@ def vocabulary(unit_counts: DataFrame, min_df: int = 10, max_size: int = 2 ** 20
     ``unit_counts`` has one row per (unit, term).  Ids are zero-based positions
     in (total descending, term ascending) order; the first ``max_size`` are kept.
     """
+    # One row per (unit, term), so counting rows counts distinct units without a distinct aggregate.
     stats = unit_counts.groupBy("term").agg(
-        F.countDistinct(unit_col).alias("df"), F.sum(count_col).cast("bigint").alias("total"))
+        F.count(F.col(unit_col)).alias("df"), F.sum(count_col).cast("bigint").alias("total"))
     kept = stats.filter(F.col("df") >= F.lit(min_df))
     ranked = rank_in_order(kept, [F.col("total").desc(), F.col("term").asc()], "term_id")
     return ranked.filter(F.col("term_id") < F.lit(max_size)).select(
