@@ -16,7 +16,11 @@ def write_run(df: DataFrame, root: str, run_id: str, name: str) -> str:
     return path
 
 
-def write_manifest(spark: SparkSession, root: str, run_id: str, table_type: str = "emr-results") -> str:
+# Table type written in the run manifest; readers of the manifest look for this value.
+MANIFEST_TABLE_TYPE = "emr-results"
+
+
+def write_manifest(spark: SparkSession, root: str, run_id: str, table_type: str = MANIFEST_TABLE_TYPE) -> str:
     """Overwrite the one-row headerless CSV manifest naming the latest run."""
     path = f"{root.rstrip('/')}/latest_run"
     schema = T.StructType([T.StructField("table_type", T.StringType()), T.StructField("run_time", T.StringType())])
