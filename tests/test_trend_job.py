@@ -86,3 +86,27 @@ def test_flagship_plan_is_jvm_only_with_pushed_time_filter(spark, sf0001):
         assert node not in plan
     docs_plan = job.docs._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(created_utc,1356998400)" in docs_plan
+
+
+def test_command_line_run_publishes_run_and_manifest(spark, scratch):
+    import os
+
+    from threadpulse.plans.trends import main
+    from threadpulse.sources.writers import read_manifest
+
+    c, s, _stops, _comments, _subs = _make_inputs(spark)
+    c.write.parquet(os.path.join(scratch, "comments", "part=1"))
+    s.write.parquet(os.path.join(scratch, "submissions"))
+    with open(os.path.join(scratch, "stop_words.txt"), "w") as fh:
+        fh.write("today\nThe\n")
+    out = os.path.join(scratch, "runs")
+    args = ["--comments", os.path.join(scratch, "comments"), "--submissions", os.path.join(scratch, "submissions"),
+            "--stop-words", os.path.join(scratch, "stop_words.txt"), "--output", out, "--period", "4", "--k", "3",
+            "--floor", "5", "--min-total", "20", "--num-weeks", "120"]
+    paths = main(args + ["--run-id", "first"], spark)
+    assert [r["term_name"] for r in spark.read.parquet(paths["summary"]).collect()] == ["strike"]
+    assert spark.read.parquet(paths["attribution"]).filter("agg_week = 40").count() == 1
+    main(args + ["--run-id", "second"], spark)
+    manifest = read_manifest(spark, out).collect()
+    assert [(r["table_type"], r["run_time"]) for r in manifest] == [("emr-results", "second")]
+    assert os.path.isdir(os.path.join(out, "first", "burst_summary"))

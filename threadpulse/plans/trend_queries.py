@@ -120,9 +120,19 @@ def residual_bursts(spark: SparkSession, folder: str, k: float = 5.0, floor: flo
     return job.peaks
 
 
-def detect_trends(spark: SparkSession, folder: str, config: TrendConfig | None = None) -> DataFrame:
-    """Burst summary of the trend job with its defaults."""
-    return trend_job(spark, folder, config).summary
+def detect_trends(spark: SparkSession, folder: str, config: TrendConfig | None = None,
+                  output_root: str | None = None) -> DataFrame:
+    """Burst summary of the trend job with its defaults, published as a run.
+
+    The summary and the thread attribution are written under a folder named for
+    the run, and the manifest naming the latest run is overwritten; the summary
+    is returned as read back from the run folder.
+    """
+    from threadpulse.session import scratch_path
+
+    job = trend_job(spark, folder, config)
+    paths = job.run(output_root or scratch_path(spark, "trend-runs"))
+    return spark.read.parquet(paths["summary"])
 
 
 def burst_term_hits(spark: SparkSession, folder: str) -> DataFrame:
