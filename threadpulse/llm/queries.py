@@ -9,10 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import licences, personal_data, quality, url_rules
+from threadpulse.llm import licences, packing, personal_data, pieces, quality, url_rules, wordpiece
 from threadpulse.llm.frames import table
 
 
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document: how many, with digests of the ids and of the text they decode to."""
+    encoded = pieces.encode_pieces(table(spark, folder, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"),
+                          F.coalesce(F.array_max("ends"), F.lit(0)).cast("long").alias("n_bytes_covered"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to crawl: host, path, deciding rule and verdict of every URL."""
     return url_rules.judge_urls(table(spark, folder, "pages"))
@@ -28,11 +37,21 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
                         personal_data.span_list(F.col("spans")).alias("spans"))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which parts of which documents make up each training sequence."""
+    return packing.pack_documents(table(spark, folder, "documents"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones outside the held-out third."""
     return quality.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Greedy word-piece length of every document."""
+    return wordpiece.count_pieces(table(spark, folder, "documents"))
+
+
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licences.scan_licences(table(spark, folder, "documents"))
