@@ -51,10 +51,11 @@ def test_character_map_equals_the_library(library, rule):
     other = sentencepiece_model_pb2.ModelProto()
     other.ParseFromString(normaliser.serialized_model_proto())
     own = PieceCodec(MODEL)
-    own.map = CharacterMap(other.normalizer_spec.precompiled_charsmap)
-    own.prefix = own.escape = own.trim = False
+    spec = other.normalizer_spec
+    own.map = CharacterMap(spec.precompiled_charsmap)
+    own.prefix, own.escape, own.trim = spec.add_dummy_prefix, spec.escape_whitespaces, spec.remove_extra_whitespaces
     for text in filter(None, TEXTS):
         new, origin = own.normalise(text)
         assert new == normaliser.normalize(text)
-        assert len(origin) == len(new.encode()) + 1 and origin[-1] == len(text.encode())
+        assert len(origin) == len(new.encode()) + 1 and origin[-1] <= len(text.encode())
         assert (origin[1:] >= origin[:-1]).all()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import licences, packing, personal_data, pieces, quality, url_rules, wordpiece
+from threadpulse.llm import jaccard, licences, packing, personal_data, pieces, quality, url_rules, wordpiece
 from threadpulse.llm.frames import table
 
 
@@ -55,3 +55,8 @@ def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licences.scan_licences(table(spark, folder, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document: five-word shingles, similarity of 0.8 or more."""
+    return jaccard.similar_classes(table(spark, folder, "documents"))
