@@ -9,12 +9,16 @@ them apart.  Regions are therefore formed around shared shingles: documents that
 link must share one of the first few shingles of each in a global order from
 rare to common (prefix filter).  Each such region then
 
-1. takes a pivot and measures every member's distance to it; members close
+1. takes a pivot and measures the members' distances to it; members close
    enough are linked, which settles a group of copies without comparing its
    members with each other;
-2. is finished if all members belong to one class by then;
-3. otherwise compares members of different classes, but only those whose
-   distances to the pivot lie in the same window.
+2. is finished if all members belong to one class by then, else goes on with
+   new pivots;
+3. at last compares members of different classes, but only those whose
+   distances to the first pivot lie in the same window.
+
+A pair is compared only if what both have left from the region's shingle on is
+enough for a link; otherwise they meet in the region of an earlier one, or never.
 
 Documents with equal shingle sets are one node throughout.  Steps 1 to 3 are joins
 of narrow tables; texts are read again only for the documents to be measured.
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.frames import stored
@@ -42,6 +46,8 @@ COMMON_COUNT = 12
 MAX_COMMON = 4_000_000
 # Members of a region measured in one run against a copy of its pivot.
 PIVOT_RUN = 2000
+# Pivots that each unfinished region takes, round by round.
+PIVOTS = (1, 4, 24)
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -125,12 +131,15 @@ def common_shingles(docs: DataFrame, k: int, buckets: int) -> np.ndarray:
 
 
 def shared_prefixes(docs: DataFrame, k: int, percent: int, buckets: int) -> DataFrame:
-    """(region, node): nodes that share a prefix shingle; equal member lists appear once per range."""
+    """(region, node, place): nodes that share a prefix shingle, and the shingle's place in each node's order.
+
+    Shingles with equal member lists form one region, with the place of the first.
+    """
     bits = buckets.bit_length() - 1
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k, buckets))
 
     def prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, nodes, size = [], [], 0
+        held, size = [], 0
         known = common.value
         for frame in frames:
             for shingles in shingle_sets(frame["text"].tolist(), k):
@@ -141,44 +150,46 @@ def shared_prefixes(docs: DataFrame, k: int, percent: int, buckets: int) -> Data
                 at = np.searchsorted(known, short)
                 often = known[np.minimum(at, len(known) - 1)] == short if len(known) else np.zeros(len(short), bool)
                 first = np.concatenate([shingles[~often], shingles[often]])[:need]
-                tokens.append(first)
-                nodes.append(np.full(len(first), set_key(shingles), dtype=np.int64))
+                held.append((first, np.full(len(first), set_key(shingles), dtype=np.int64), np.arange(len(first), dtype=np.uint32)))
                 size += len(first)
             if size >= CHUNK_SHINGLES:
-                yield packed(tokens, nodes)
-                tokens, nodes, size = [], [], 0
+                yield packed(held)
+                held, size = [], 0
         if size:
-            yield packed(tokens, nodes)
+            yield packed(held)
 
-    def packed(tokens: list[np.ndarray], nodes: list[np.ndarray]) -> pd.DataFrame:
-        t, n = distinct_pairs(np.concatenate(tokens), np.concatenate(nodes))
-        return pd.DataFrame([(b, (t[part] >> np.uint64(32 - bits)).astype(np.uint32).tobytes(), n[part].tobytes())
-                             for b, part in _by_bucket(t, buckets)], columns=["bucket", "tokens", "nodes"])
+    def packed(held: list[tuple]) -> pd.DataFrame:
+        t, n, p = distinct_pairs(*map(np.concatenate, zip(*held)))
+        return pd.DataFrame([(b, (t[part] >> np.uint64(32 - bits)).astype(np.uint32).tobytes(), n[part].tobytes(), p[part].tobytes())
+                             for b, part in _by_bucket(t, buckets)], columns=["bucket", "tokens", "nodes", "places"])
 
     def regions(frame: pd.DataFrame) -> pd.DataFrame:
-        t, n = distinct_pairs(np.concatenate([np.frombuffer(x, np.uint32) for x in frame["tokens"]]),
-                              np.concatenate([np.frombuffer(x, np.int64) for x in frame["nodes"]]))
+        t, n, p = distinct_pairs(*(np.concatenate([np.frombuffer(x, kind) for x in frame[c]])
+                                   for c, kind in (("tokens", np.uint32), ("nodes", np.int64), ("places", np.uint32))))
         starts = np.flatnonzero(np.concatenate([[True], t[1:] != t[:-1]]))
         sizes = np.diff(np.append(starts, len(t)))
         region = np.add.reduceat(mix(n.astype(np.uint64)), starts)  # equal lists get equal keys
-        _, first = np.unique(np.where(sizes > 1, region, 0), return_index=True)
-        first = first[sizes[first] > 1]
+        # Of shingles with equal lists the first in order counts; it comes first in every member.
+        order = np.lexsort((np.add.reduceat(p.astype(np.int64), starts), region))
+        order = order[sizes[order] > 1]
+        first = order[np.unique(region[order], return_index=True)[1]]
         keep = np.zeros(len(starts), bool)
         keep[first] = True
         rows = np.repeat(keep, sizes)
-        return pd.DataFrame({"region": np.repeat(region.astype(np.int64), sizes)[rows], "node": n[rows]})
+        return pd.DataFrame({"region": np.repeat(region.astype(np.int64), sizes)[rows], "node": n[rows], "place": p[rows].astype(np.int64)})
 
-    parts = docs.select("text").mapInPandas(prefixes, "bucket int, tokens binary, nodes binary")
-    return parts.groupBy("bucket").applyInPandas(regions, "region long, node long").distinct()
+    parts = docs.select("text").mapInPandas(prefixes, "bucket int, tokens binary, nodes binary, places binary")
+    return parts.groupBy("bucket").applyInPandas(regions, "region long, node long, place long").groupBy("region", "node").agg(
+        F.min("place").alias("place"))
 
 
-def distinct_pairs(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Both arrays sorted by (token, node), without repeats."""
+def distinct_pairs(tokens: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The arrays sorted by (token, node), without repeats."""
     order = np.lexsort((nodes, tokens))
-    tokens, nodes = tokens[order], nodes[order]
+    tokens, nodes, places = tokens[order], nodes[order], places[order]
     new = np.ones(len(tokens), bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1])
-    return tokens[new], nodes[new]
+    return tokens[new], nodes[new], places[new]
 
 
 def measured(docs: DataFrame, keys: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
@@ -218,6 +229,15 @@ def measured(docs: DataFrame, keys: DataFrame, pairs: DataFrame, k: int) -> Data
         "pivot", "run", "place").mapInPandas(measure, "pivot long, node long, shared long, n_pivot long, n_node long").distinct()
 
 
+def open_regions(regions: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """(region, node, class) of the regions whose members are in several classes."""
+    if classes is None:
+        return regions.withColumn("class", F.col("node"))
+    placed = regions.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    several = placed.groupBy("region").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b").select("region")
+    return placed.join(several, "region")
+
+
 def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -231,36 +251,46 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
     keys = stored(shingle_keys(docs, k), "shingle-keys")
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 << min(20, max(6, (total // 2_000_000).bit_length()))
-    regions = stored(shared_prefixes(docs, k, percent, buckets), "shared-prefixes")
     sizes = keys.filter("n_shingles > 0").select("node", "n_shingles").distinct()
+    regions = stored(shared_prefixes(docs, k, percent, buckets).join(sizes, "node").select(
+        "region", "node", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("rest")), "shared-prefixes")
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """Without pairs whose sizes alone rule a link out."""
-        sized = pairs.join(sizes, "node").join(sizes.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("n_pivot")), "pivot")
-        return sized.filter(100 * F.least("n_shingles", "n_pivot") >= percent * F.greatest("n_shingles", "n_pivot")).select("pivot", "node")
+    def possible(a: Column, b: Column) -> Column:
+        """Whether two members can link when they share nothing before the region's shingle (positional filter)."""
+        most = F.least(a["rest"], b["rest"])
+        return (100 + percent) * most >= percent * (a["n_shingles"] + b["n_shingles"])
 
     linked = F.col("shared") * 100 >= percent * (F.col("n_pivot") + F.col("n_node") - F.col("shared"))
-    pivots = regions.groupBy("region").agg(F.min("node").alias("pivot"))
-    members = regions.join(pivots, "region")
-    near = stored(measured(docs, keys, possible(members.filter("node <> pivot").select("pivot", "node").distinct()), k), "pivot-distances")
-    links = near.filter(linked).select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
-    classes = components(links).select(F.col("doc_id").alias("node"), F.col("component").alias("class"))
-
-    # Regions whose members are still in several classes.
-    placed = members.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    open_regions = placed.groupBy("region").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b").select("region")
+    links, classes, near = None, None, None
+    for seed, count in enumerate(PIVOTS):
+        placed = open_regions(regions, classes)
+        pivots = placed.groupBy("region").agg(F.array(*(F.min(F.struct(
+            F.xxhash64("node", F.lit(f"{seed}.{i}")), "node", "class", "n_shingles", "rest")) for i in range(count))).alias("pivots"))
+        pairs = placed.join(pivots, "region").select(F.struct("node", "class", "n_shingles", "rest").alias("m"), F.explode("pivots").alias("p"))
+        pairs = pairs.filter((F.col("p.class") != F.col("m.class")) & possible(F.col("p"), F.col("m"))).select(
+            F.col("p.node").alias("pivot"), "m.node").distinct()
+        found = stored(measured(docs, keys, pairs, k), "pivot-distances")
+        if near is None:
+            first, near = pivots.select("region", F.col("pivots")[0]["node"].alias("pivot")), found
+        new = found.filter(linked).select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
+        links = new if links is None else links.unionByName(new)
+        classes = stored(components(links).select(F.col("doc_id").alias("node"), F.col("component").alias("class")), "classes")
+
+    # What is left: regions with members of several classes.  Those outside the
+    # largest class meet all others within reach.
+    placed = open_regions(regions, classes)
+    largest = placed.groupBy("region", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("region").agg(
+        F.max(F.struct("n", "class"))["class"].alias("main"))
     distance = near.select("pivot", "node", (1 - F.col("shared") / (F.col("n_pivot") + F.col("n_node") - F.col("shared"))).alias("distance"))
-    placed = placed.join(open_regions, "region").join(distance, ["pivot", "node"], "left").join(sizes, "node").join(
-        classes.select(F.col("node").alias("pivot"), F.col("class").alias("pivot_class")), "pivot", "left")
-    placed = stored(placed.withColumn("pivot_class", F.coalesce("pivot_class", "pivot")).filter("node <> pivot"), "open-regions")
-    # Members outside the pivot's class meet all others in reach.
-    left = placed.filter("class <> pivot_class").select("region", *(F.col(c).alias(f"{c}_l") for c in ("node", "class", "distance", "n_shingles")))
+    placed = stored(placed.join(largest, "region").join(first, "region").join(distance, ["pivot", "node"], "left").select(
+        "region", "main", F.struct("node", "class", "distance", "n_shingles", "rest").alias("m")), "open-regions")
+    left = placed.filter("m.class <> main").select("region", F.col("m").alias("l"))
     window = F.lit(1 - percent / 100 + 1e-9)
+    l, m = F.col("l"), F.col("m")
     both = left.join(placed, "region").filter(
-        (F.col("class") != F.col("class_l")) & ((F.col("class") == F.col("pivot_class")) | (F.col("node_l") < F.col("node")))
-        & (100 * F.least("n_shingles", "n_shingles_l") >= percent * F.greatest("n_shingles", "n_shingles_l"))
-        & F.coalesce(F.abs(F.col("distance") - F.col("distance_l")) <= window, F.lit(True)))
-    rest = both.select(F.least("node", "node_l").alias("pivot"), F.greatest("node", "node_l").alias("node")).distinct()
+        (m["class"] != l["class"]) & ((m["class"] == F.col("main")) | (l["node"] < m["node"])) & possible(l, m)
+        & F.coalesce(F.abs(m["distance"] - l["distance"]) <= window, F.lit(True)))
+    rest = both.select(F.least("l.node", "m.node").alias("pivot"), F.greatest("l.node", "m.node").alias("node")).distinct()
     more = measured(docs, keys, stored(rest, "boundary-pairs"), k).filter(linked)
     links = stored(links.unionByName(more.select(F.col("pivot").alias("src"), F.col("node").alias("dst"))), "links")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import jaccard, licences, packing, personal_data, pieces, quality, url_rules, wordpiece
+from threadpulse.llm import cover_tree, jaccard, licences, neighbours, packing, personal_data, pieces, quality, url_rules, wordpiece
 from threadpulse.llm.frames import table
 
 
@@ -60,3 +60,14 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document: five-word shingles, similarity of 0.8 or more."""
     return jaccard.similar_classes(table(spark, folder, "documents"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings: links and component of every vector at a cosine of 0.9."""
+    return cover_tree.link_vectors(table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0")).select("query_id", "rank", "vec_id", "score")
