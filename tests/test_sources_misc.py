@@ -35,14 +35,14 @@ def test_write_as_round_trip(spark, scratch):
 
 
 def test_small_helpers(spark):
-    df = spark.createDataFrame([(1, "Alice", 30), (2, "Bob", 28), (3, "Cathy", 30), (3, "Cathy", 40),
-                                (3, "Alice", 63), (1, "Alice", 0)], "id int, name string, age int")
-    sums = {(r["id"], r["name"]): r["s"] for r in profile.group_sum(df, ["id", "name"], "age", "s").collect()}
-    assert sums == {(1, "Alice"): 30, (2, "Bob"): 28, (3, "Cathy"): 70, (3, "Alice"): 63}
-    first = profile.dedupe(df, ["id"], [F.col("age").desc()]).orderBy("id").collect()
-    assert [(r["id"], r["age"]) for r in first] == [(1, 30), (2, 28), (3, 63)]
-    page = profile.ranked(df, [F.col("age").desc(), F.col("id")], 2, 1).collect()
-    assert [r["age"] for r in page] == [40, 30]
+    df = spark.createDataFrame([(7, "oak", 12), (7, "elm", 5), (8, "oak", 9), (8, "oak", 31), (9, "fir", 2), (7, "oak", 1)],
+                               "site int, tree string, height int")
+    sums = {(r["site"], r["tree"]): r["s"] for r in profile.group_sum(df, ["site", "tree"], "height", "s").collect()}
+    assert sums == {(7, "oak"): 13, (7, "elm"): 5, (8, "oak"): 40, (9, "fir"): 2}
+    tallest = profile.dedupe(df, ["site"], [F.col("height").desc()]).orderBy("site").collect()
+    assert [(r["site"], r["height"]) for r in tallest] == [(7, 12), (8, 31), (9, 2)]
+    page = profile.ranked(df, [F.col("height").desc(), F.col("site")], 2, 1).collect()
+    assert [r["height"] for r in page] == [12, 9]
     vals = spark.createDataFrame([(v,) for v in [1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 5, 5, 5, 5, 6, 6, 7]], "v int")
     top = profile.top_values(vals, "v", 7).orderBy("rank").collect()
     assert [(r["v"], r["posts"]) for r in top] == [(5, 4), (1, 3), (2, 3), (3, 3), (6, 2), (4, 1), (7, 1)]

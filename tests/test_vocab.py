@@ -4,14 +4,14 @@ from threadpulse.operators import text, vocab
 
 
 def test_vocabulary_min_df_and_ranking(spark):
-    rows = [("a", "this is document one one one one"), ("b", "this is document two one"),
-            ("c", "this is document three two"), ("d", "this is document four two")]
+    rows = [("a", "rain falls on hills hills hills"), ("b", "rain falls on fields hills"),
+            ("c", "fields where rain falls on lakes"), ("d", "on fields rain falls")]
     docs = spark.createDataFrame(rows, "name string, text string")
     terms = text.tokenize_documents(docs).withColumnRenamed("tokens", "terms")
     unit_counts = vocab.explode_terms(terms, ["name"]).groupBy("name", "term").agg(F.count(F.lit(1)).alias("n"))
     v = vocab.vocabulary(unit_counts, min_df=3, unit_col="name").orderBy("term_id").collect()
     assert [(r["term_id"], r["term"], r["df"], r["total"]) for r in v] == [
-        (0, "document", 4, 4), (1, "is", 4, 4), (2, "this", 4, 4), (3, "two", 3, 3)]
+        (0, "falls", 4, 4), (1, "on", 4, 4), (2, "rain", 4, 4), (3, "fields", 3, 3)]
 
 
 def test_counts_agree_with_totals(spark):

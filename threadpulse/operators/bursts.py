@@ -8,6 +8,8 @@ most ``num_weeks`` long.
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -92,30 +94,24 @@ def trend_band(series: DataFrame, k: float = 5.0, period: int = 52, key: str = "
     return staged.select(key, bucket, "y", "trend", "lower", "upper", outside.alias("outside"))
 
 
-def zscore_kernel(y: np.ndarray, lag: int, threshold: float, influence: float, floor: float,
-                  truncate: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The damped moving z-score recursion over one series (signal, mean, std)."""
-    n = len(y)
-    signal = np.zeros(n, dtype=np.int32)
-    mean = np.full(n, np.nan)
-    std = np.full(n, np.nan)
-    if n < lag:
-        return signal, mean, std
-    f = y.astype(float).copy()
-    mean[lag - 1] = f[:lag].mean()
-    std[lag - 1] = f[:lag].std()
-    for i in range(lag, n):
-        if abs(y[i] - mean[i - 1]) > threshold * std[i - 1] and y[i] > floor:
-            signal[i] = 1 if y[i] > mean[i - 1] else -1
-            f[i] = influence * y[i] + (1 - influence) * f[i - 1]
-            if truncate:
-                f[i] = float(np.trunc(f[i]))
+def damped_scores(series: np.ndarray, lag: int, threshold: float, influence: float, floor: float,
+                  truncate: bool) -> pd.DataFrame:
+    """Signal, mean and std per point; the last ``lag`` damped values form the baseline of the next point."""
+    baseline = deque(series[:lag].tolist(), maxlen=lag)
+    rows = [(0, np.nan, np.nan)] * min(len(series), lag - 1)
+    if len(series) >= lag:
+        rows.append((0, np.mean(baseline), np.std(baseline)))
+    for value in series[lag:].tolist():
+        _, mean, std = rows[-1]
+        distance = value - mean
+        if value > floor and abs(distance) > threshold * std:
+            signal, value = int(np.sign(distance)), influence * value + (1 - influence) * baseline[-1]
+            value = float(int(value)) if truncate else value
         else:
-            f[i] = y[i]
-        window = f[i - lag + 1:i + 1]
-        mean[i] = window.mean()
-        std[i] = window.std()
-    return signal, mean, std
+            signal = 0
+        baseline.append(value)
+        rows.append((signal, np.mean(baseline), np.std(baseline)))
+    return pd.DataFrame(rows, columns=["signal", "mean", "std"])
 
 
 def zscore_signals(series: DataFrame, lag: int = 52, threshold: float = 10.0, influence: float = 0.5,
@@ -124,9 +120,10 @@ def zscore_signals(series: DataFrame, lag: int = 52, threshold: float = 10.0, in
     """Damped z-score signals per key (one grouped pandas call per key's bounded series)."""
     def per_key(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(bucket)
-        sig, mean, std = zscore_kernel(pdf[value].to_numpy(dtype=float), lag, threshold, influence, floor, truncate)
-        return pd.DataFrame({key: pdf[key].to_numpy(), bucket: pdf[bucket].to_numpy(dtype="int32"),
-                             "signal": sig, "mean": mean, "std": std}).replace({np.nan: None})
+        scores = damped_scores(pdf[value].to_numpy(dtype=float), lag, threshold, influence, floor, truncate)
+        scores.insert(0, key, pdf[key].to_numpy())
+        scores.insert(1, bucket, pdf[bucket].to_numpy(dtype="int32"))
+        return scores.replace({np.nan: None})
 
     schema = f"{key} string, {bucket} int, signal int, mean double, std double"
     return by_key_for_kernels(series.select(key, bucket, value), key).groupBy(key).applyInPandas(per_key, schema)

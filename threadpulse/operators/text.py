@@ -30,8 +30,9 @@ def tokenize_documents(docs: DataFrame, text_col: str = "text", keep: list[str]
     return out.select(*(keep + ["tokens"])) if keep else out
 
 
-def stop_word_set(stop_words: DataFrame, col: str = "word", limit: int = INLINE_WORD_LIMIT) -> list[str] | None:
-    """Lower-cased distinct stop words, or None when there are more than ``limit``."""
+def stop_word_set(stop_words: DataFrame, col: str = "word", limit: int | None = None) -> list[str] | None:
+    """Lower-cased distinct stop words, or None when there are more than ``limit`` (INLINE_WORD_LIMIT)."""
+    limit = INLINE_WORD_LIMIT if limit is None else limit
     words = (stop_words.select(F.lower(F.col(col)).alias("w")).filter(F.col("w").isNotNull())
              .distinct().limit(limit + 1).collect())
     if len(words) > limit:
@@ -102,16 +103,16 @@ def lemmatize(df: DataFrame, stop_words: DataFrame, lemmas: DataFrame, tokens_co
     lexicon is inlined as a map literal; a larger one is applied through an
     exploded join.
     """
-    words = stop_word_set(stop_words) or []
-    kept = F.filter(F.col(tokens_col), lambda t: is_alphabetic(t) & (~F.lower(t).isin(words) if words else F.lit(True)))
+    staged = remove_stop_words(df, stop_words, tokens_col, "__words", key)
+    staged = staged.withColumn("__kept", F.filter("__words", is_alphabetic)).drop("__words")
     lexicon = lemmas.groupBy("form").agg(F.min("lemma").alias("lemma"))
     rows = lexicon.limit(INLINE_WORD_LIMIT + 1).collect()
     if len(rows) <= INLINE_WORD_LIMIT:
         if not rows:
-            return df.withColumn(out_col, kept)
+            return staged.withColumnRenamed("__kept", out_col)
         mapping = F.create_map(*[F.lit(x) for r in rows for x in (r["form"], r["lemma"])])
-        return df.withColumn(out_col, F.transform(kept, lambda t: F.coalesce(F.try_element_at(mapping, t), t)))
-    staged = df.withColumn("__kept", kept)
+        lemma = F.transform("__kept", lambda t: F.coalesce(F.try_element_at(mapping, t), t))
+        return staged.withColumn(out_col, lemma).drop("__kept")
     exploded = staged.select(key, F.posexplode("__kept").alias("__p", "__t"))
     joined = exploded.join(lexicon, exploded["__t"] == lexicon["form"], "left")
     regrouped = joined.groupBy(key).agg(

@@ -8,6 +8,7 @@ setting is absent, which is the case for local runs and tests.
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 import uuid
@@ -81,7 +82,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     active = sc._jsc.sc().getCheckpointDir()
     if active.isDefined():
         return active.get()
-    current = checkpoint_dir(spark) or tempfile.mkdtemp(prefix="threadpulse-ckpt-")
+    current = checkpoint_dir(spark)
+    if not current:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="threadpulse-ckpt-")
     sc.setCheckpointDir(current)
     return sc._jsc.sc().getCheckpointDir().get()
 
