@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.llm.frames import stored
-from threadpulse.llm.words import joined_bytes, word_bounds, word_values
+from threadpulse.llm.words import joined_bytes, text_groups, word_bounds, word_values
 
 # Character classes: white space, digits, upper case, lower case and non-ASCII
 # letters, sentence marks, and every other sign (such as # | $ % & * !).
@@ -42,10 +42,12 @@ CLASS_OF_BYTE = _class_table()
 
 def text_statistics(texts: Sequence[str | None]) -> np.ndarray:
     """One row of STATISTICS per text; all zero for null and empty texts."""
+    return np.vstack([np.zeros((0, len(STATISTICS))), *map(_statistics, text_groups(texts))])
+
+
+def _statistics(texts: Sequence[str | None]) -> np.ndarray:
     out = np.zeros((len(texts), len(STATISTICS)))
     data, begins = joined_bytes(texts)
-    if not len(texts):
-        return out
     starts, ends = word_bounds(data)
     words, at = word_values(data, starts, ends), np.searchsorted(starts, begins)
     kinds = CLASS_OF_BYTE[data]

@@ -34,6 +34,18 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def text_groups(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[Sequence[str | None]]:
+    """Consecutive texts of up to ``size`` characters together, or one longer text, to bound what is held at once."""
+    first, held = 0, 0
+    for i, text in enumerate(texts):
+        held += len(text or "")
+        if held > size and i > first:
+            yield texts[first:i]
+            first, held = i, len(text or "")
+    if first < len(texts):
+        yield texts[first:]
+
+
 def joined_bytes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts, each followed by a line feed, and where each text begins."""
     parts = [(t or "").encode("utf-8", "replace") for t in texts]
@@ -87,6 +99,11 @@ def shingle_sets(texts: Sequence[str | None], k: int = 5) -> Iterator[np.ndarray
     A text of fewer than k words has one shingle, its whole word sequence; a
     text without words (or null) has none.
     """
+    for group in text_groups(texts):
+        yield from _shingle_sets(group, k)
+
+
+def _shingle_sets(texts: Sequence[str | None], k: int) -> Iterator[np.ndarray]:
     values, at = words_of(texts)
     if len(values) >= k:
         whole = np.zeros(len(values) - k + 1, dtype=np.uint64)
