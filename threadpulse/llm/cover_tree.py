@@ -15,6 +15,7 @@ and a spanning forest, not pairs, so a large group of copies stays small.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,15 +54,14 @@ class CoverTree:
 
     def __init__(self, points: np.ndarray, smallest: float = 0.25):
         self.points = points
-        n = len(points)
-        # The deepest level: greedy centres, each covering what lies within the radius.
-        centres, member = self._net(np.arange(n), smallest)
-        self.levels = [self._level(centres, member, np.arange(n))]
-        radius = smallest * 2
-        while len(centres) > 1 and radius < 4:
-            below = centres
+        below, radius = np.arange(len(points)), smallest
+        self.levels = [{"centres": below, "radii": np.zeros(len(points)), "children": None}]
+        while len(below) > 1:
             centres, member = self._net(below, radius)
-            self.levels.append(self._level(centres, member, below))
+            # A level that hardly gathers anything is not worth a stop.
+            if 2 * len(centres) <= len(below) or radius >= 2:
+                self.levels.append(self._level(centres, member, below))
+                below = centres
             radius *= 2
         self.levels.reverse()
         # Radii must cover all points below, not only the next level.
@@ -70,6 +70,13 @@ class CoverTree:
                 reach = self._distance(above["centres"][i:i + 1], under["centres"][children])[0] + under["radii"][children]
                 above["radii"][i] = reach.max()
 
+    @classmethod
+    def restored(cls, points: np.ndarray, levels: list[dict]) -> CoverTree:
+        """A tree from the parts of one grown elsewhere."""
+        tree = cls.__new__(cls)
+        tree.points, tree.levels = points, levels
+        return tree
+
     def _distance(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(0, 2 - 2 * self.points[a] @ self.points[b].T))
 
@@ -128,13 +135,8 @@ def linked_points(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[n
                 cb = np.unique(np.concatenate([lb["children"][x] for x in nb[np.unique(j)]])) if db + 1 < depth_b else nb[np.unique(j)]
                 yield from walk(min(da + 1, depth_a - 1), ca, min(db + 1, depth_b - 1), cb)
                 continue
-            for x in np.unique(i):  # deepest level: compare the points themselves
-                left = la["children"][own[x]]
-                right = np.concatenate([lb["children"][y] for y in nb[j[i == x]]])
-                for at in range(0, len(left), TILE):
-                    p, q = np.nonzero(a.points[left[at:at + TILE]] @ b.points[right].T >= cosine)
-                    if len(p):
-                        yield left[at + p], right[q]
+            links = dots[i, j] >= cosine  # the deepest nodes are the points themselves
+            yield own[i[links]], nb[j[links]]
 
     if len(a.points) and len(b.points):
         yield from walk(0, np.arange(len(a.levels[0]["centres"])), 0, np.arange(len(b.levels[0]["centres"])))
@@ -183,24 +185,26 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
     points = stored(points.withColumn("size", F.length("unit")), "distinct-vectors")
     blocks = max(1, math.ceil(points.count() / block))
     own = F.pmod(F.xxhash64("point", F.lit(1)), F.lit(blocks)).cast("int")
-    # Every two blocks meet once: block i goes to the tasks (i, j) and (j, i) with the smaller number first.
+
+    def grow(frame: pd.DataFrame) -> pd.DataFrame:
+        tree = CoverTree(np.stack([np.frombuffer(u) for u in frame["unit"]]))
+        block = tree.points, tree.levels, frame["point"].to_numpy(np.int64), frame["weight"].to_numpy(np.int64)
+        return pd.DataFrame({"size": frame["size"].iloc[:1], "own": frame["own"].iloc[:1], "tree": [pickle.dumps(block)]})
+
+    trees = stored(points.withColumn("own", own).groupBy("size", "own").applyInPandas(grow, "size int, own int, tree binary"), "cover-trees")
+    # Every two blocks meet in one task, which the smaller number names first.
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    dealt = points.withColumn("own", own).withColumn("other", other).select(
-        "point", "unit", "weight", "size", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    dealt = trees.withColumn("other", other).select("size", "own", "tree", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def meet(frame: pd.DataFrame) -> pd.DataFrame:
         i, j = frame["i"].iloc[0], frame["j"].iloc[0]
-        side = {}
-        for b in {i, j}:
-            part = frame[frame["own"] == b]
-            side[b] = (CoverTree(np.stack([np.frombuffer(u) for u in part["unit"]])) if len(part) else None,
-                       part["point"].to_numpy(np.int64), part["weight"].to_numpy(np.int64))
-        (a, ka, wa), (b, kb, wb) = side[i], side[j]
-        if a is None or b is None:
+        side = dict(zip(frame["own"], map(pickle.loads, frame["tree"])))
+        if i not in side or j not in side:
             return pd.DataFrame({"point": [], "links": [], "root": []})
+        (*a, ka, wa), (*b, kb, wb) = side[i], side[j]
         links, label = dict.fromkeys(np.concatenate([ka, kb]).tolist(), 0), {}
         count_a, count_b = np.zeros(len(ka), np.int64), np.zeros(len(kb), np.int64)
-        for p, q in linked_points(a, b, cosine):
+        for p, q in linked_points(CoverTree.restored(*a), CoverTree.restored(*b), cosine):
             if i == j:
                 p, q = p[p != q], q[p != q]
             np.add.at(count_a, p, wb[q])
