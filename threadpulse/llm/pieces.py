@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -84,7 +85,7 @@ class PieceCodec:
         # A line feed that no piece holds also ends a stretch.
         feed = "\n" if not any("\n" in p for p in normal) else ""
         self.stretch = re.compile(rf"{feed or '(?!)'}|{MARK}+[^{MARK}{feed}]*|[^{MARK}{feed}]+") if not crossing else None
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Normalised text, and for each of its UTF-8 bytes (and its end) the original byte offset."""
@@ -109,9 +110,10 @@ class PieceCodec:
             at += size
         end = len(data)
         if self.trim:
-            while out and out[-1] == 32:
-                out.pop()
-                end = origin.pop()
+            while out.endswith((b" ", MARK_BYTES) if self.escape else b" "):
+                size = 1 if out[-1] == 32 else len(MARK_BYTES)
+                end = origin[-size]
+                del out[-size:], origin[-size:]
         new, origin = bytes(out), np.array([*origin, end], dtype=np.int64)
         if self.prefix and new:
             new = new + b" " if self.suffix_mark else b" " + new
@@ -139,16 +141,17 @@ class PieceCodec:
         if self.stretch is None:
             return np.array(self.segmenter.encode(normal), dtype=np.int32)
         stretches, cache = self.stretch.findall(normal), self.cache
-        new = [s for s in set(stretches) if s not in cache]
-        fresh = dict(zip(new, self.segmenter.encode(new, num_threads=1))) if new else {}
-        if len(cache) + len(fresh) > CACHE_ENTRIES:
-            fresh |= {s: cache[s] for s in set(stretches) if s in cache}
+        new = list(set(stretches).difference(cache))
+        if len(cache) + len(new) > CACHE_ENTRIES:
             cache.clear()
-        cache.update((s, tuple(ids)) for s, ids in fresh.items() if len(s) <= CACHED_LENGTH)
-        ids: list[int] = []
-        for s in stretches:
-            ids += cache.get(s) or fresh[s]
-        return np.array(ids, dtype=np.int32)
+            new = list(set(stretches))
+        if new:
+            cache.update(zip(new, (array("i", ids).tobytes() for ids in self.segmenter.encode(new, num_threads=1))))
+        ids = np.frombuffer(b"".join(map(cache.__getitem__, stretches)), dtype=np.int32)
+        for s in new:
+            if len(s) > CACHED_LENGTH:
+                del cache[s]
+        return ids
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, starts, ends): piece ids and their UTF-8 byte ranges in the original text."""
