@@ -92,18 +92,17 @@ def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         via = und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(
             F.min("nl").alias("nl"))
         step = labels.join(via, labels["node"] == via["a"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
         jumped = step.alias("s").join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")).alias("j"),
                                       F.col("s.label") == F.col("j.l"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce("ll", F.col("s.label"))).alias("label"))
+            F.col("s.node").alias("node"), "s.old", F.least(F.col("s.label"), F.coalesce("ll", F.col("s.label"))).alias("label"))
         jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError("components did not converge")
+    und.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, "label")
     return out.select(F.col("node").alias("doc_id"), F.col("label").alias("component"),
