@@ -19,6 +19,9 @@ rare to common (prefix filter).  Each such region then
 
 A pair is compared only if what both have left from the region's shingle on is
 enough for a link; otherwise they meet in the region of an earlier one, or never.
+After the first pivot, a parity bitmap of each set also bounds how much two sets
+differ (bitmap filter): every bit in which two bitmaps differ stands for at least
+one shingle that only one of the sets holds.
 
 Documents with equal shingle sets are one node throughout.  Steps 1 to 3 are joins
 of narrow tables; texts are read again only for the documents to be measured.
@@ -47,7 +50,9 @@ MAX_COMMON = 4_000_000
 # Members of a region measured in one run against a copy of its pivot.
 PIVOT_RUN = 2000
 # Pivots that each unfinished region takes, round by round.
-PIVOTS = (1, 4, 24)
+PIVOTS = (1, 12)
+# 64-bit words of a set's parity bitmap.
+BITMAP_WORDS = 8
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -58,19 +63,27 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([spread.sum() ^ np.bitwise_xor.reduce(mix(spread)) ^ np.uint64(len(spread))]))[0] >> np.uint64(1)) or 1
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """BITMAP_WORDS 64-bit words; a bit is set when an odd number of shingles falls on it."""
+    places = (mix(shingles) % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * BITMAP_WORDS).astype(np.uint8) & 1).view(np.int64)
+
+
 def prefix_length(n: int, percent: int) -> int:
     """How many first shingles of a set of ``n`` any set that links to it must meet."""
     return n - -(-n * percent // 100) + 1
 
 
 def shingle_keys(docs: DataFrame, k: int) -> DataFrame:
-    """(doc_id, n_shingles, node) per document."""
+    """(doc_id, n_shingles, node, bits) per document; ``bits`` is the set's parity bitmap."""
+    names = ["n_shingles", "node", *(f"b{i}" for i in range(BITMAP_WORDS))]
 
-    @F.pandas_udf("n_shingles long, node long")
+    @F.pandas_udf(", ".join(f"{name} long" for name in names))
     def keys(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(len(s), set_key(s)) for s in shingle_sets(texts.tolist(), k)], columns=["n_shingles", "node"])
+        return pd.DataFrame([(len(s), set_key(s), *parity_bitmap(s)) for s in shingle_sets(texts.tolist(), k)], columns=names)
 
-    return docs.select("doc_id", keys("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", keys("text").alias("s")).select(
+        "doc_id", "s.n_shingles", "s.node", F.struct(*(f"s.{name}" for name in names[2:])).alias("bits"))
 
 
 def _by_bucket(tokens: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
@@ -251,23 +264,29 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
     keys = stored(shingle_keys(docs, k), "shingle-keys")
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 << min(20, max(6, (total // 2_000_000).bit_length()))
-    sizes = keys.filter("n_shingles > 0").select("node", "n_shingles").distinct()
+    sizes = keys.filter("n_shingles > 0").select("node", "n_shingles", "bits").distinct()
     regions = stored(shared_prefixes(docs, k, percent, buckets).join(sizes, "node").select(
-        "region", "node", "n_shingles", (F.col("n_shingles") - F.col("place")).alias("rest")), "shared-prefixes")
+        "region", "node", "n_shingles", "bits", (F.col("n_shingles") - F.col("place")).alias("rest")), "shared-prefixes")
 
     def possible(a: Column, b: Column) -> Column:
         """Whether two members can link when they share nothing before the region's shingle (positional filter)."""
         most = F.least(a["rest"], b["rest"])
         return (100 + percent) * most >= percent * (a["n_shingles"] + b["n_shingles"])
 
+    def alike(a: Column, b: Column) -> Column:
+        """Whether the bitmaps leave room for a link."""
+        differ = sum(F.bit_count(a["bits"][f"b{i}"].bitwiseXOR(b["bits"][f"b{i}"])) for i in range(BITMAP_WORDS))
+        return (100 + percent) * differ <= (100 - percent) * (a["n_shingles"] + b["n_shingles"])
+
     linked = F.col("shared") * 100 >= percent * (F.col("n_pivot") + F.col("n_node") - F.col("shared"))
     links, classes, near = None, None, None
     for seed, count in enumerate(PIVOTS):
         placed = open_regions(regions, classes)
         pivots = placed.groupBy("region").agg(F.array(*(F.min(F.struct(
-            F.xxhash64("node", F.lit(f"{seed}.{i}")), "node", "class", "n_shingles", "rest")) for i in range(count))).alias("pivots"))
-        pairs = placed.join(pivots, "region").select(F.struct("node", "class", "n_shingles", "rest").alias("m"), F.explode("pivots").alias("p"))
-        pairs = pairs.filter((F.col("p.class") != F.col("m.class")) & possible(F.col("p"), F.col("m"))).select(
+            F.xxhash64("node", F.lit(f"{seed}.{i}")), "node", "class", "n_shingles", "rest", "bits")) for i in range(count))).alias("pivots"))
+        pairs = placed.join(pivots, "region").select(F.struct("node", "class", "n_shingles", "rest", "bits").alias("m"), F.explode("pivots").alias("p"))
+        near_enough = possible(F.col("p"), F.col("m")) & (alike(F.col("p"), F.col("m")) if near is not None else F.lit(True))
+        pairs = pairs.filter((F.col("p.class") != F.col("m.class")) & near_enough).select(
             F.col("p.node").alias("pivot"), "m.node").distinct()
         found = stored(measured(docs, keys, pairs, k), "pivot-distances")
         if near is None:
@@ -283,12 +302,12 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
         F.max(F.struct("n", "class"))["class"].alias("main"))
     distance = near.select("pivot", "node", (1 - F.col("shared") / (F.col("n_pivot") + F.col("n_node") - F.col("shared"))).alias("distance"))
     placed = stored(placed.join(largest, "region").join(first, "region").join(distance, ["pivot", "node"], "left").select(
-        "region", "main", F.struct("node", "class", "distance", "n_shingles", "rest").alias("m")), "open-regions")
+        "region", "main", F.struct("node", "class", "distance", "n_shingles", "rest", "bits").alias("m")), "open-regions")
     left = placed.filter("m.class <> main").select("region", F.col("m").alias("l"))
     window = F.lit(1 - percent / 100 + 1e-9)
     l, m = F.col("l"), F.col("m")
     both = left.join(placed, "region").filter(
-        (m["class"] != l["class"]) & ((m["class"] == F.col("main")) | (l["node"] < m["node"])) & possible(l, m)
+        (m["class"] != l["class"]) & ((m["class"] == F.col("main")) | (l["node"] < m["node"])) & possible(l, m) & alike(l, m)
         & F.coalesce(F.abs(m["distance"] - l["distance"]) <= window, F.lit(True)))
     rest = both.select(F.least("l.node", "m.node").alias("pivot"), F.greatest("l.node", "m.node").alias("node")).distinct()
     more = measured(docs, keys, stored(rest, "boundary-pairs"), k).filter(linked)
