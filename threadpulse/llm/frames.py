@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from threadpulse.session import ensure_worker_python, scratch_path
 from threadpulse.sources.tables import read_table
 
-# Texts handed to Python at once; a batch of very long texts stays within a worker's memory.
-TEXT_BATCH_ROWS = 512
-
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of a folder, with Python workers ready to run this package."""

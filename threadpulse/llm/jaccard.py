@@ -42,7 +42,7 @@ from threadpulse.operators.common import join_small
 from threadpulse.operators.similarity import components
 
 # Shingles gathered before a task writes out what it has counted.
-CHUNK_SHINGLES = 3_000_000
+CHUNK_SHINGLES = 1_000_000
 # A shingle in more documents than this is common and goes last in the order.
 COMMON_COUNT = 12
 # The list of common shingles sent to every task; beyond it the count rises.
@@ -109,9 +109,9 @@ def common_shingles(docs: DataFrame, k: int, buckets: int) -> np.ndarray:
             for shingles in shingle_sets(frame["text"].tolist(), k):
                 held.append(shingles)
                 size += len(shingles)
-            if size >= CHUNK_SHINGLES:
-                yield counted(held)
-                held, size = [], 0
+                if size >= CHUNK_SHINGLES:
+                    yield counted(held)
+                    held, size = [], 0
         if size:
             yield counted(held)
 
@@ -165,9 +165,9 @@ def shared_prefixes(docs: DataFrame, k: int, percent: int, buckets: int) -> Data
                 first = np.concatenate([shingles[~often], shingles[often]])[:need]
                 held.append((first, np.full(len(first), set_key(shingles), dtype=np.int64), np.arange(len(first), dtype=np.uint32)))
                 size += len(first)
-            if size >= CHUNK_SHINGLES:
-                yield packed(held)
-                held, size = [], 0
+                if size >= CHUNK_SHINGLES:
+                    yield packed(held)
+                    held, size = [], 0
         if size:
             yield packed(held)
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-WINDOW = 1 << 20  # bytes summed at once; only a single longer word needs more
+WINDOW = 1 << 18  # bytes summed at once; only a single longer word needs more
 MASK = (1 << 64) - 1
 # Odd multipliers that give each place of a shingle its own weight.
 PLACE_WEIGHTS = (0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xA0761D6478BD642F)
@@ -34,7 +34,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def text_groups(texts: Sequence[str | None], size: int = 2_000_000) -> Iterator[Sequence[str | None]]:
+def text_groups(texts: Sequence[str | None], size: int = 500_000) -> Iterator[Sequence[str | None]]:
     """Consecutive texts of up to ``size`` characters together, or one longer text, to bound what is held at once."""
     first, held = 0, 0
     for i, text in enumerate(texts):
