@@ -161,3 +161,22 @@ def test_stream_restart_keeps_every_row_once(spark, scratch, defaults):
     r0 = [r for r in rows if r["row_id"] == 0][0]
     assert r0["author"] is None and r0["score"] == 0 and r0["num_comments"] is None
     assert (r0["year"], r0["month"], r0["day"]) == (2021, 3, 4) and r0["created_utc"] == 1614816000
+
+
+def test_only_lines_that_are_one_json_object_parse(spark):
+    lines = ['{"id": "a"}', ' {"id": "a", "n": NaN} ', '{"id": "a"} more', '{"id": "a"} {"id": "b"}', '{"id": "a"}, {"id": "b"}',
+             "{'id': 'a'}", '{"id": "a"}]', '["a"]', '{"id": ', "null", "7", "{}"]
+    rows = spark.createDataFrame([(i, "dump/comments_2020-01.jsonl.zst", x) for i, x in enumerate(lines)],
+                                 "line_no long, file_name string, line string")
+    ok = {r["line_no"] for r in dump.parse_lines(rows).filter("status = 'ok'").collect()}
+    assert ok == {0, 1, 11}
+
+
+def test_landed_stream_reads_a_table_of_part_files(spark, tmp_path):
+    from threadpulse.plans.ingest_queries import ingest_landed_stream
+
+    source = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    spark.read.parquet(f"{source}/landed_rows.parquet").repartition(3).write.parquet(f"{tmp_path}/landed_rows.parquet")
+    spark.read.parquet(f"{source}/field_defaults.parquet").write.parquet(f"{tmp_path}/field_defaults.parquet")
+    parts, single = (ingest_landed_stream(spark, folder) for folder in (str(tmp_path), source))
+    assert parts.count() == single.count() == spark.read.parquet(f"{source}/landed_rows.parquet").count()

@@ -76,7 +76,8 @@ def ingest_landed_stream(spark: SparkSession, folder: str, sink: str | None = No
     fields = {k: load_fields(defaults, k) for k in ("comments", "submissions")}
     sink = sink or scratch_path(spark, "posts-table")
     checkpoint = checkpoint or scratch_path(spark, "posts-stream-checkpoint")
-    return ingest_landed(spark, folder, sink, checkpoint, fields, file_glob="landed_rows.parquet")
+    # A pattern, as the stream takes a single file only by pattern; it fits a folder of part files too.
+    return ingest_landed(spark, f"{folder.rstrip('/')}/[l]anded_rows.parquet", sink, checkpoint, fields)
 
 
 def parse_dump_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:

@@ -15,11 +15,17 @@ from pyspark.sql import types as T
 from threadpulse.sources.schema import Field, text_to_type
 
 NAN_TEXT = '"NaN"'
-JSON_OPTIONS = {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def json_map(line: Column) -> Column:
-    return F.from_json(line, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
+    """Keys and value texts of a line that is exactly one JSON object, else null.
+
+    The JSON reader stops after the first value, so the line is read as the only
+    element of an array: text or another object behind it then fails.
+    """
+    read = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())), JSON_OPTIONS)
+    return F.when((F.size(read) == 1) & line.rlike(r"\}\s*$"), F.get(read, 0))
 
 
 def dump_kind(file_name: Column) -> Column:
