@@ -10,7 +10,8 @@ large share of threads cannot blow up candidate generation; their pairs are
 added back at the end (they are part of the answer).
 
 Components use min-label propagation with pointer jumping; each round's labels
-are checkpointed to cut lineage.
+are written out to cut lineage.  They need one link from each document to the
+first of its identical vectors, not the pairs among those.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.text import tokenize
+from threadpulse.operators.common import stored
 from threadpulse.operators.documents import current_captures
 
 EPS = 1e-9
@@ -38,8 +40,8 @@ def title_weights(submissions: DataFrame) -> DataFrame:
     return raw.select("doc", "term", "df", (F.col("__raw") / norm).alias("w"))
 
 
-def similar_pairs(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """All document pairs src < dst with cosine strictly above ``threshold`` (exact)."""
+def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFrame, DataFrame]:
+    """Classes of identical vectors (doc, rep), and pairs (src, dst, cosine) of their first members above ``threshold``."""
     # Collapse identical vectors into classes represented by their smallest id.
     sig = weights.groupBy("doc").agg(F.sha2(F.to_json(F.array_sort(F.collect_list(
         F.struct("term", F.round("w", 12).alias("w"))))), 256).alias("__sig"))
@@ -59,8 +61,21 @@ def similar_pairs(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
     eb = reps.select(F.col("doc").alias("dst"), "term", F.col("w").alias("wb"))
     dots = cands.join(ea, "src").join(eb, ["dst", "term"]).groupBy("src", "dst").agg(
         F.sum(F.col("wa") * F.col("wb")).alias("cosine"))
-    rep_pairs = dots.filter(F.col("cosine") > F.lit(threshold))
+    return classes, dots.filter(F.col("cosine") > F.lit(threshold))
 
+
+def similarity_links(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Edges (src, dst) that connect the same documents as all similar pairs do, without pairs of identical vectors."""
+    classes, rep_pairs = similar_classes(weights, threshold)
+    links = rep_pairs.select("src", "dst")
+    if threshold >= 1.0:
+        return links
+    return links.unionByName(classes.filter("doc <> rep").select(F.col("rep").alias("src"), F.col("doc").alias("dst")))
+
+
+def similar_pairs(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """All document pairs src < dst with cosine strictly above ``threshold`` (exact)."""
+    classes, rep_pairs = similar_classes(weights, threshold)
     # Expand classes: members of two similar classes pair up, members of one class pair with cosine 1.
     members = classes.select("rep", "doc")
     across = (rep_pairs.join(members.select(F.col("rep").alias("src"), F.col("doc").alias("d1")), "src")
@@ -74,39 +89,36 @@ def similar_pairs(weights: DataFrame, threshold: float = 0.6) -> DataFrame:
     return across.unionByName(same)
 
 
-def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of an undirected edge list: (doc_id, component, size).
+def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(node, component) of every node of an undirected edge list (src, dst); the smallest node names the component.
 
-    Labels start as the node id; each round takes the minimum label over a node
-    and its neighbours, then jumps each label to its own label.  Labels only
-    decrease and stay inside the component, so the fixpoint is the component's
-    smallest id.
+    A node starts with the smallest id among itself and its neighbours.  Each
+    round takes the smallest label around a node, then that label's own label.
+    Labels only decrease and stay inside the component, so they end at its
+    smallest id.  Every round's labels are written out; small ones are then
+    broadcast by the planner, large ones shuffled.
     """
-    from threadpulse.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(edges.sparkSession)
-    und = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))).distinct().persist()
-    labels = und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    a, b = F.col("src"), F.col("dst")
+    ends = F.explode(F.array(F.struct(a.alias("node"), b.alias("other")), F.struct(b.alias("node"), a.alias("other")),
+                             F.struct(a.alias("node"), a.alias("other")), F.struct(b.alias("node"), b.alias("other"))))
+    around = stored(edges.select(ends.alias("e")).select("e.*").distinct(), "edges")
+    labels = stored(around.groupBy("node").agg(F.min("other").alias("label")), "labels")
     for _ in range(max_rounds):
-        via = und.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(
-            F.min("nl").alias("nl"))
-        step = labels.join(via, labels["node"] == via["a"], "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = step.alias("s").join(step.select(F.col("node").alias("l"), F.col("label").alias("ll")).alias("j"),
-                                      F.col("s.label") == F.col("j.l"), "left").select(
-            F.col("s.node").alias("node"), "s.old", F.least(F.col("s.label"), F.coalesce("ll", F.col("s.label"))).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        labels = jumped.select("node", "label")
-        if jumped.filter(F.col("label") != F.col("old")).isEmpty():
-            break
-    else:
-        raise RuntimeError("components did not converge")
-    und.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, "label")
-    return out.select(F.col("node").alias("doc_id"), F.col("label").alias("component"),
-                      F.col("size").cast("bigint"))
+        known = labels.select(F.col("node").alias("other"), F.col("label").alias("next"))
+        nearest = around.join(known, "other").groupBy("node").agg(
+            F.min("next").alias("low"), F.max(F.when(F.col("node") == F.col("other"), F.col("next"))).alias("old"))
+        step = nearest.join(known, F.col("low") == F.col("other")).select("node", F.col("next").alias("label"), "old")
+        labels = stored(step, "labels")
+        if labels.filter("label <> old").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+    raise RuntimeError("components did not converge")
+
+
+def components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected components of an undirected edge list: (doc_id, component, size)."""
+    labels = component_labels(edges, max_rounds)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "size")
 
 
 def component_sizes(comps: DataFrame, min_size: int = 10) -> DataFrame:
