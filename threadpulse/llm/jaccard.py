@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from threadpulse.llm.frames import stored
 from threadpulse.llm.words import mix, shingle_sets
 from threadpulse.operators.common import join_small
-from threadpulse.operators.similarity import components
+from threadpulse.operators.similarity import component_labels
 
 # Shingles gathered before a task writes out what it has counted.
 CHUNK_SHINGLES = 1_000_000
@@ -212,6 +212,7 @@ def measured(docs: DataFrame, keys: DataFrame, pairs: DataFrame, k: int) -> Data
     comes first; tasks then hold one pivot's set at a time.  A pivot with very
     many members is dealt in several runs, each with its own copy of the pivot.
     """
+    pairs = stored(pairs, "pairs")
     runs = pairs.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / F.lit(PIVOT_RUN)).alias("runs"))
     members = pairs.join(runs, "pivot").select(
         "pivot", F.pmod(F.xxhash64("node"), F.col("runs")).alias("run"), F.lit(1).alias("place"), "node")
@@ -246,7 +247,7 @@ def open_regions(regions: DataFrame, classes: DataFrame | None) -> DataFrame:
     """(region, node, class) of the regions whose members are in several classes."""
     if classes is None:
         return regions.withColumn("class", F.col("node"))
-    placed = regions.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    placed = stored(regions.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node")), "regions-by-class")
     several = placed.groupBy("region").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a <> b").select("region")
     return placed.join(several, "region")
 
@@ -293,7 +294,7 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
             first, near = pivots.select("region", F.col("pivots")[0]["node"].alias("pivot")), found
         new = found.filter(linked).select(F.col("pivot").alias("src"), F.col("node").alias("dst"))
         links = new if links is None else links.unionByName(new)
-        classes = stored(components(links).select(F.col("doc_id").alias("node"), F.col("component").alias("class")), "classes")
+        classes = component_labels(links).withColumnRenamed("component", "class")
 
     # What is left: regions with members of several classes.  Those outside the
     # largest class meet all others within reach.
@@ -310,10 +311,10 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
         (m["class"] != l["class"]) & ((m["class"] == F.col("main")) | (l["node"] < m["node"])) & possible(l, m) & alike(l, m)
         & F.coalesce(F.abs(m["distance"] - l["distance"]) <= window, F.lit(True)))
     rest = both.select(F.least("l.node", "m.node").alias("pivot"), F.greatest("l.node", "m.node").alias("node")).distinct()
-    more = measured(docs, keys, stored(rest, "boundary-pairs"), k).filter(linked)
+    more = measured(docs, keys, rest, k).filter(linked)
     links = stored(links.unionByName(more.select(F.col("pivot").alias("src"), F.col("node").alias("dst"))), "links")
 
-    classes = components(links).select(F.col("doc_id").alias("node"), F.col("component").alias("class"))
+    classes = component_labels(links).withColumnRenamed("component", "class")
     named = keys.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = named.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "class", "left").select(
