@@ -1,6 +1,6 @@
 import re
 
-from threadpulse.llm.personal_data import KINDS, base_spans, find_personal_data, passes_luhn, redact
+from threadpulse.llm.personal_data import KINDS, base_spans, candidates, find_personal_data, passes_luhn, redact
 
 PATTERNS = [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -56,6 +56,27 @@ def test_added_spans_and_redaction(spark):
             "see http://www.example.com/page1234567 now"} <= clean
 
 
+def test_long_secrets_are_found_whole(spark):
+    # All credentials here are made up for the test.
+    texts = []
+    for n in (200, 201, 400, 5000):
+        value = ("9f86d081884c7d65" * n)[:n]
+        texts += [f"token={value} end", f'token = "{value}" end', f"password: '{value}' end"]
+    signed = ".".join(["eyJhbGciOiJI" * 20, "eyJzdWIiOiIx" * 30, "c2lnbmVk_-9" * 20])
+    texts += [f"token={signed} end", f"see https://www.example.com/{'page/' * 60}?token={'a1b2c3d4' * 40}&lang=en end",
+              f"token={'a1b2c3d4' * 40}/1.2.3.4/{'a1b2c3d4' * 40} end"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *TEXTS])], "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in redact(docs).collect()}
+    for i, text in enumerate(texts):
+        assert "<secret>" in clean[i] and clean[i].endswith(" end"), text[:60]
+        assert not re.search("9f86|eyJ|c2ln|a1b2", clean[i]), text[:60]
+
+
+def test_long_assignments_take_linear_time():
+    for text in ("=aaaaaa" * 300_000, "='aaaaaa=\"" * 200_000, '="' + "a" * 3_000_000, "=" * 3_000_000, ":a1&" * 500_000):
+        list(candidates(text, [], []))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_chars long")
     assert find_personal_data(empty).count() == redact(empty).count() == 0

@@ -38,7 +38,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Candidates inside number runs that failed as a whole.
 SINGLE_CARD = re.compile(r"(?<![0-9])[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 SINGLE_PHONE = re.compile(r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)[ .-]?)?[0-9]{3,4}[ .-]?[0-9]{4}(?![0-9])")
-ASSIGNMENT = re.compile(r"[=:][ \t]{0,3}(?:\"([^\"\s]{6,200})\"|'([^'\s]{6,200})'|([^\s\"'<>]{6,200}))")
+# Values of any length.  Possessive runs keep this linear: runs behind quotes of one kind never overlap.
+ASSIGNMENT = re.compile(r"[=:][ \t]{0,3}(?:\"([^\"\s]{6,}+)\"|'([^'\s]{6,}+)'|([^\s\"'<>]{6,}+))")
+# Assignments inside such a value, as in the query of a URL.
+PARAMETER = re.compile(r"[=:]([^\s\"'<>&;,?]{6,}+)")
 NAME_BEFORE = re.compile(r"([A-Za-z][A-Za-z0-9_-]{1,30})[ \t]{0,3}\Z")
 
 CREDENTIAL_NAMES = {"password", "passwd", "pwd", "passphrase", "token", "secret", "api_key", "apikey", "api-key",
@@ -85,6 +88,22 @@ def _vote(yes: bool, no: bool = False) -> int:
     return 1 if yes else -1 if no else 0
 
 
+def _name_before(text: str, at: int) -> str:
+    name = NAME_BEFORE.search(text, max(0, at - 34), at)
+    return name[1].lower() if name else ""
+
+
+def _names_credential(name: str) -> bool:
+    return name in CREDENTIAL_NAMES or name.rpartition("_")[2] in CREDENTIAL_NAMES
+
+
+def _secret(text: str, start: int, end: int, name: str, quoted: bool) -> tuple[int, int, int, tuple[int, int], bool]:
+    value = text[start:end]
+    votes = (_vote(bool(HEX_OR_MIXED.match(value)), value.isalpha() or value.startswith("//")),
+             _vote(_names_credential(name), name in OTHER_NAMES))
+    return 4, start, end, votes, quoted
+
+
 def candidates(text: str, found: list, failed: list) -> Iterator[tuple[int, int, int, int, int]]:
     """(kind, start, end, votes, features) of spans that the fixed patterns leave open.
 
@@ -104,13 +123,15 @@ def candidates(text: str, found: list, failed: list) -> Iterator[tuple[int, int,
     if "=" in text or ":" in text:
         for match in ASSIGNMENT.finditer(text):
             group = match.lastindex
-            value, name = match[group], NAME_BEFORE.search(text, max(0, match.start() - 34), match.start())
-            name = name[1].lower() if name else ""
-            votes = (_vote(bool(HEX_OR_MIXED.match(value)), value.isalpha() or value.startswith("//")),
-                     _vote(name in CREDENTIAL_NAMES or name.rpartition("_")[2] in CREDENTIAL_NAMES, name in OTHER_NAMES))
-            open_spans.append((4, *match.span(group), votes, group < 3))
+            name = _name_before(text, match.start())
+            open_spans.append(_secret(text, *match.span(group), name, group < 3))
+            if not _names_credential(name):
+                open_spans += [_secret(text, *inner.span(1), _name_before(text, inner.start()), False)
+                               for inner in PARAMETER.finditer(text, *match.span(group))]
     for kind, start, end, votes, quoted in open_spans:
-        if any(s < end and start < e for _, s, e in found):
+        known = sum(min(e, end) - max(s, start) for _, s, e in found if s < end and start < e)
+        # A long secret may hold a few characters that look like an address or a number.
+        if known and (kind != 4 or 2 * known >= end - start):
             continue
         around = text[max(0, start - 40):start] + " " + text[end:end + 20]
         votes = (*votes, _vote(quoted or bool(CONTEXT_WORDS.search(around))))
