@@ -1,4 +1,5 @@
 import re
+from itertools import takewhile
 
 from threadpulse.llm.licences import NOTICES, PHRASES, scan_licences
 
@@ -10,14 +11,17 @@ def words(text):
 
 
 def plain_scan(text):
-    """Phrase places word by word; containment of every notice in every line."""
+    """Phrase places word by word; containment of every notice in every line and the words behind it."""
     own = words(text)
     places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(own))
               if own[i:i + len(phrase.split())] == phrase.split()]
     share, labels = 0.0, {label for _, label in places}
-    for line in (text or "").split("\n"):
+    longest = max(len(notice.split()) for notice in NOTICES.values())
+    lines = [words(line) for line in (text or "").split("\n")]
+    for i, line in enumerate(lines):
+        behind = [w for rest in takewhile(bool, lines[i + 1:]) for w in rest] if line else []
         for label, notice in NOTICES.items():
-            held = len(set(notice.split()) & set(words(line))) / len(set(notice.split()))
+            held = len(set(notice.split()) & {*line, *behind[:longest - 1]}) / len(set(notice.split()))
             if held >= 0.8 - 1e-12:
                 share, labels = max(share, held), labels | {label}
     starts = [i for i, _ in places]
@@ -45,12 +49,20 @@ def test_scan_matches_a_plain_scan(spark):
         "released under mit the thing", "This work is licensed under GNU General Public, version 3", "\u00c9mit license",
         "subject to the terms of the Mozilla Public Licence", "subject to the terms of the mozilla public",
         "a b " * 40_000 + "apache license", "caf\u00e9 \u4e2d\u6587 mit\x00license \U0001f600 mit license",
-        "Released under the\nMIT software License",
+        "Released under the\nMIT software License", "Released under\n\nthe MIT License", "Released under\r\n * the MIT\r\n * License\r\n",
+        "\n".join(NOTICES["bsd"].split()), "a\n" * 1000 + "subject to the\nterms of the\nMozilla Public License",
     ]
     docs = spark.createDataFrame([(i % 16, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, score string")
     compare(docs)
 
 
+def test_wrapped_notice(spark):
+    text = ("Redistribution and use in source and binary forms, with or without\n"
+            "modification, are permitted provided that the following conditions are met:")
+    row = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["labels"], row["score"]) == ("bsd", 1.0)
+
+
 def test_scan_of_sample_tables(spark, sf001):
     assert any(r["n_base"] for r in compare(spark.read.parquet(f"{sf001}/documents.parquet")))
 

@@ -1,7 +1,9 @@
 """Finding licence statements by an exact containment join of text blocks with notice templates.
 
-A text block (a line) matches a template when it holds at least a given share
-of the template's distinct words.  Template words are ordered from rare to
+A text block is a line with the words that follow it, as many as the longest
+template has, up to the next blank line; so it also holds a notice that is
+wrapped.  It matches a template when it holds at least a given share of the
+template's distinct words.  Template words are ordered from rare to
 common over the whole corpus.  A block that reaches the needed overlap must hold
 one of the template's rarest words (prefix filter), must have enough words
 (length filter), and its rarest shared word must leave enough template words
@@ -87,11 +89,17 @@ def ordered_templates(notices: Mapping[str, str], frequency: Mapping[str, int],
     return out
 
 
-def block_scores(lines: Column, templates: Sequence[tuple]) -> Column:
-    """Array of (label, containment) for each line and template that meet the threshold."""
+def text_blocks(text: Column, n_words: int) -> Column:
+    """Array of every line with up to ``n_words`` words behind it, not reaching over blank lines."""
+    behind = rf"(?: *+\n? *+[^ \n]++){{0,{n_words}}}+"
+    return F.regexp_extract_all(normal_words(text, keep_lines=True), F.lit(rf"\n(?=( *+[^ \n][^\n]*+{behind}))"), F.lit(1))
 
-    def of_line(line: Column) -> Column:
-        block = F.array_distinct(F.filter(F.split(line, " "), lambda w: w != ""))
+
+def block_scores(blocks: Column, templates: Sequence[tuple]) -> Column:
+    """Array of (label, containment) for each block and template that meet the threshold."""
+
+    def of_block(text: Column) -> Column:
+        block = F.array_distinct(F.filter(F.split(text, "[ \n]+"), lambda w: w != ""))
         return F.filter(F.array(*(matched(block, *t) for t in templates)), lambda m: m["containment"] > 0)
 
     def matched(block: Column, label: str, words: list[str], needed: int, prefix: int) -> Column:
@@ -102,7 +110,7 @@ def block_scores(lines: Column, templates: Sequence[tuple]) -> Column:
                        overlap / F.lit(float(len(words)))).otherwise(F.lit(0.0))
         return F.struct(F.lit(label).alias("label"), share.alias("containment"))
 
-    return F.flatten(F.transform(lines, of_line))
+    return F.flatten(F.transform(blocks, of_block))
 
 
 def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
@@ -124,8 +132,9 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     hit = {p: F.col("words").contains(f" {p} ") for p in phrases}
     counted = [F.when(hit[p], F.regexp_count(F.col("words"), F.lit(f" {p}(?= )"))).otherwise(0) for p in phrases]
     candidate = F.col("words").rlike(" (?:" + "|".join(rare) + ") ") if rare else F.lit(False)
-    lines = F.filter(F.split(normal_words(F.col("text"), keep_lines=True), "\n"),
-                     lambda line: F.concat(line, F.lit(" ")).rlike("(?:^| )(?:" + "|".join(rare) + ") "))
+    longest = max((len(notice.split()) for notice in notices.values()), default=1)
+    blocks = F.filter(text_blocks(F.col("text"), longest - 1),
+                      lambda block: block.rlike("(?<![^ \n])(?:" + "|".join(rare) + ")(?![^ \n])"))
     none = F.array().cast("array<struct<label:string,containment:double>>")
     nullif = lambda cols, pick: cols[0] if len(cols) == 1 else pick(*cols)
     found = words.select(
@@ -134,7 +143,7 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         nullif([F.when(hit[p], first_place(F.col("words"), p)) for p in phrases], F.least).cast("long").alias("first_word"),
         nullif([F.when(hit[p], last_place(F.col("words"), p)) for p in phrases], F.greatest).cast("long").alias("last_word"),
         F.array_compact(F.array(*(F.when(hit[p], F.lit(label)) for p, label in phrases.items()))).alias("base"),
-        F.when(candidate, block_scores(lines, templates) if templates else none).otherwise(none).alias("notices"))
+        F.when(candidate, block_scores(blocks, templates) if templates else none).otherwise(none).alias("notices"))
     return found.select(
         key, "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
