@@ -1,7 +1,7 @@
 import re
 from itertools import takewhile
 
-from threadpulse.llm.licences import NOTICES, PHRASES, scan_licences
+from threadpulse.llm.licences import MARKS, NOTICES, PHRASES, scan_licences
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -22,7 +22,8 @@ def plain_scan(text):
         behind = [w for rest in takewhile(bool, lines[i + 1:]) for w in rest] if line else []
         for label, notice in NOTICES.items():
             held = len(set(notice.split()) & {*line, *behind[:longest - 1]}) / len(set(notice.split()))
-            if held >= 0.8 - 1e-12:
+            block = " ".join([*line, *behind[:longest - 1]])
+            if held >= 0.8 - 1e-12 and all(re.search(mark, block) for mark in MARKS.get(label, ())):
                 share, labels = max(share, held), labels | {label}
     starts = [i for i, _ in places]
     return (len(own), len(places), min(starts, default=None), max(starts, default=None),
@@ -63,6 +64,22 @@ def test_wrapped_notice(spark):
     assert (row["labels"], row["score"]) == ("bsd", 1.0)
 
 
+def test_similar_notices_are_told_apart(spark):
+    gnu = "This work is licensed under the GNU {} License, version {}."
+    expected = {
+        gnu.format("General Public", 3): "gpl,gpl-3", gnu.format("General Public", 2): "gpl,gpl-2",
+        gnu.format("General Public", "2 or 3"): "gpl,gpl-2,gpl-3",
+        "This work is licensed under the GNU General Public License (GPLv3)": "gpl,gpl-3",
+        gnu.format("Lesser General Public", 3): "lgpl", gnu.format("Affero General Public", 3): "agpl",
+        "Licensed under CC BY-NC 4.0.": "cc-by,cc-by-nc", "Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2", "Licensed under the Apache License, Version 1.0": "apache",
+        "Licensed under the Eclipse Public License, Version 2.0": "", "Released under the BSD license": "",
+        "subject to the terms of the Eclipse Public License": "", "Released under the MIT License": "mit",
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    assert {r["text"]: r["labels"] for r in scan_licences(docs).join(docs, "doc_id").collect()} == expected
+
+
 def test_scan_of_sample_tables(spark, sf001):
     assert any(r["n_base"] for r in compare(spark.read.parquet(f"{sf001}/documents.parquet")))
 

@@ -3,7 +3,7 @@
 A text block is a line with the words that follow it, as many as the longest
 template has, up to the next blank line; so it also holds a notice that is
 wrapped.  It matches a template when it holds at least a given share of the
-template's distinct words.  Template words are ordered from rare to
+template's distinct words, and those that tell it from similar ones.  Template words are ordered from rare to
 common over the whole corpus.  A block that reaches the needed overlap must hold
 one of the template's rarest words (prefix filter), must have enough words
 (length filter), and its rarest shared word must leave enough template words
@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,28 @@ NOTICES = {
 }
 
 
+def version(number: int) -> str:
+    """Pattern of a licence's version: version 3, versions 2 and 3, v3, GPLv3, license 3."""
+    return rf"\b(?:versions?|license|apache|gpl|gplv|v)(?: [0-9] (?:or|and))? ?{number}\b"
+
+
+# The GNU licence itself, not only its lesser or Affero relatives.
+PLAIN_GPL = r"\bgnu general\b|^(?!.*\b(?:lesser|library|affero) general\b)"
+# What tells a notice from those that share most of its words: patterns that a block must all hold.
+MARKS = {
+    "gpl-3": (PLAIN_GPL, version(3)),
+    "gpl-2": (PLAIN_GPL, version(2)),
+    "lgpl": (r"\blesser\b|\bgnu library\b",),
+    "agpl": (r"\baffero\b",),
+    "apache-2": (r"\bapache\b", version(2)),
+    "mit": (r"\bmit\b",),
+    "mpl": (r"\bmozilla\b",),
+    "cc-by-nc": (r"\bnc\b",),
+    "cc-by-sa": (r"\bsa\b",),
+    "cc0": (r"\bcc0\b",),
+}
+
+
 def normal_words(text: Column, keep_lines: bool = False) -> Column:
     """The text's words in order, lower-cased, with one space before, between and after them."""
     lowered = F.translate(F.concat(F.lit("\n"), F.coalesce(text, F.lit("")), F.lit("\n")), UPPER, LOWER)
@@ -95,18 +119,20 @@ def text_blocks(text: Column, n_words: int) -> Column:
     return F.regexp_extract_all(normal_words(text, keep_lines=True), F.lit(rf"\n(?=( *+[^ \n][^\n]*+{behind}))"), F.lit(1))
 
 
-def block_scores(blocks: Column, templates: Sequence[tuple]) -> Column:
-    """Array of (label, containment) for each block and template that meet the threshold."""
+def block_scores(blocks: Column, templates: Sequence[tuple], marks: Mapping[str, Sequence[str]]) -> Column:
+    """Array of (label, containment) for each block and template that meet the threshold, if the block holds its marks."""
 
     def of_block(text: Column) -> Column:
         block = F.array_distinct(F.filter(F.split(text, "[ \n]+"), lambda w: w != ""))
-        return F.filter(F.array(*(matched(block, *t) for t in templates)), lambda m: m["containment"] > 0)
+        line = F.replace(text, F.lit("\n"), F.lit(" "))
+        return F.filter(F.array(*(matched(block, line, *t) for t in templates)), lambda m: m["containment"] > 0)
 
-    def matched(block: Column, label: str, words: list[str], needed: int, prefix: int) -> Column:
+    def matched(block: Column, line: Column, label: str, words: list[str], needed: int, prefix: int) -> Column:
         rare = F.array(*map(F.lit, words[:prefix]))
         everything = F.array(*map(F.lit, words))
         overlap = F.size(F.array_intersect(everything, block))
-        share = F.when((F.size(block) >= needed) & F.arrays_overlap(rare, block) & (overlap >= needed),
+        enough = (F.size(block) >= needed) & F.arrays_overlap(rare, block) & (overlap >= needed)
+        share = F.when(reduce(and_, (line.rlike(mark) for mark in marks.get(label, ())), enough),
                        overlap / F.lit(float(len(words)))).otherwise(F.lit(0.0))
         return F.struct(F.lit(label).alias("label"), share.alias("containment"))
 
@@ -114,7 +140,8 @@ def block_scores(blocks: Column, templates: Sequence[tuple]) -> Column:
 
 
 def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES,
-                  threshold: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
+                  threshold: float = 0.8, key: str = "doc_id", text: str = "text",
+                  marks: Mapping[str, Sequence[str]] = MARKS) -> DataFrame:
     """One row per document with its licence statements.
 
     Columns: key, n_words, n_base (places where a phrase stands), first_word and
@@ -122,6 +149,7 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     base_labels, labels (also those of matching notices; both distinct, sorted,
     comma-joined, empty without any), score (1 with a phrase, else the highest
     containment of a notice, else 0).  A null or empty text has no words.
+    ``marks`` are patterns that a block must hold besides, by notice label.
     Repeated rows give repeated results; other columns are not read.
     """
     vocabulary = sorted({w for notice in notices.values() for w in notice.split()})
@@ -143,7 +171,7 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         nullif([F.when(hit[p], first_place(F.col("words"), p)) for p in phrases], F.least).cast("long").alias("first_word"),
         nullif([F.when(hit[p], last_place(F.col("words"), p)) for p in phrases], F.greatest).cast("long").alias("last_word"),
         F.array_compact(F.array(*(F.when(hit[p], F.lit(label)) for p, label in phrases.items()))).alias("base"),
-        F.when(candidate, block_scores(blocks, templates) if templates else none).otherwise(none).alias("notices"))
+        F.when(candidate, block_scores(blocks, templates, marks) if templates else none).otherwise(none).alias("notices"))
     return found.select(
         key, "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
