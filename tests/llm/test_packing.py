@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 from threadpulse.llm.packing import best_fit, pack_documents
+from threadpulse.llm.queries import packed_sequences
 
 
 def plain_best_fit(lengths, sources, groups, capacity):
@@ -49,3 +50,12 @@ def test_every_byte_is_packed_once(spark):
         assert min(own)[0] == 0 and max(own)[1] == len(text[i].encode())
     assert set(parts) == {i for i, t in text.items() if t and i != 1002}
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_edited_copies_never_share_a_sequence(spark, scratch):
+    text = " ".join(f"word{i}" for i in range(100))
+    rows = [(i, f"{text} edit{i}", f"site{i}") for i in range(40)] + [(90, " \t", "site9"), (None, "other words", "site100"), (5, "again", "site110")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    out = [s["doc_ids"] for s in packed_sequences(spark, scratch).collect()]
+    assert sorted(map(str, sum(out, []))) == sorted(str(r[0]) for r in rows)
+    assert all(len({*s} & {*range(40)} - {5}) <= 1 for s in out)

@@ -74,16 +74,21 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-n * percent // 100) + 1
 
 
+def row_key() -> Column:
+    """A 64-bit key of a document's id and text, also where ids are null or repeat."""
+    return F.xxhash64("doc_id", "text")
+
+
 def shingle_keys(docs: DataFrame, k: int) -> DataFrame:
-    """(doc_id, n_shingles, node, bits) per document; ``bits`` is the set's parity bitmap."""
+    """(doc_id, row, n_shingles, node, bits) per document; ``bits`` is the set's parity bitmap."""
     names = ["n_shingles", "node", *(f"b{i}" for i in range(BITMAP_WORDS))]
 
     @F.pandas_udf(", ".join(f"{name} long" for name in names))
     def keys(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(len(s), set_key(s), *parity_bitmap(s)) for s in shingle_sets(texts.tolist(), k)], columns=names)
 
-    return docs.select("doc_id", keys("text").alias("s")).select(
-        "doc_id", "s.n_shingles", "s.node", F.struct(*(f"s.{name}" for name in names[2:])).alias("bits"))
+    return docs.select("doc_id", row_key().alias("row"), keys("text").alias("s")).select(
+        "doc_id", "row", "s.n_shingles", "s.node", F.struct(*(f"s.{name}" for name in names[2:])).alias("bits"))
 
 
 def _by_bucket(tokens: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
@@ -252,14 +257,11 @@ def open_regions(regions: DataFrame, classes: DataFrame | None) -> DataFrame:
     return placed.join(several, "region")
 
 
-def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+def classes_by_row(docs: DataFrame, percent: int, k: int) -> DataFrame:
+    """(doc_id, row, n_shingles, class, component_id) per document; see ``similar_classes``.
 
-    Two documents link when 100 x shared shingles >= ``percent`` x all shingles
-    of both; ``component_id`` is the smallest doc_id that links lead to, the
-    document's own included.  Documents without words (null, empty) link with
-    nothing.  Repeated rows are one class; rows that share an id but not the text
-    are judged by their texts.  Other columns are not read.
+    ``class`` differs between classes even where they share ids; it is 0 for
+    documents without words.
     """
     docs = docs.select("doc_id", "text")
     keys = stored(shingle_keys(docs, k), "shingle-keys")
@@ -318,7 +320,26 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
     named = keys.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     smallest = named.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "class", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "row", "n_shingles", "class", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    Two documents link when 100 x shared shingles >= ``percent`` x all shingles
+    of both; ``component_id`` is the smallest doc_id that links lead to, the
+    document's own included.  Documents without words (null, empty) link with
+    nothing.  Repeated rows are one class; rows that share an id but not the text
+    are judged by their texts.  Other columns are not read.
+    """
+    return classes_by_row(docs, percent, k).select("doc_id", "n_shingles", "component_id")
+
+
+def with_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
+    """The documents with a column ``near_class``, equal for near-duplicates; without words, for equal texts."""
+    classes = classes_by_row(docs, percent, k).filter("n_shingles > 0").select("row", F.col("class").alias("near_class")).distinct()
+    return docs.withColumn("row", row_key()).join(classes, "row", "left").withColumn(
+        "near_class", F.coalesce("near_class", F.xxhash64("text"))).drop("row")
 
 
 def first_of_each_class(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:

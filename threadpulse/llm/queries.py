@@ -38,8 +38,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Which parts of which documents make up each training sequence."""
-    return packing.pack_documents(table(spark, folder, "documents"))
+    """Which parts of which documents make up each training sequence; near-duplicates never share one."""
+    docs = jaccard.with_classes(table(spark, folder, "documents").select("doc_id", "text", "source"))
+    return packing.pack_documents(docs, group=F.col("near_class"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
