@@ -65,6 +65,15 @@ def test_made_up_copies_and_chains(spark):
     compare(spark, list(zip(ids, texts)))
 
 
+def test_texts_without_an_id_link_like_others(spark):
+    base = [f"word{i}" for i in range(60)]
+    text, edited, third = " ".join(base), " ".join([*base, "more"]), " ".join([*base, "more", "still"])
+    rows = [(None, text), (7, text), (8, edited), (None, third), (None, third), (None, "something else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r["doc_id"], r["component_id"]) for r in similar_classes(docs).collect()), key=str)
+    assert found == [(7, 7), (8, 7), (None, 7), (None, 7), (None, 7), (None, None)]
+
+
 def test_sample_and_odd_tables(spark, data_root):
     for folder in ("sf0.01", "odd"):
         docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

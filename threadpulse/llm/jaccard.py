@@ -224,10 +224,11 @@ def measured(docs: DataFrame, keys: DataFrame, pairs: DataFrame, k: int) -> Data
     pivots = members.select("pivot", "run").distinct().select("pivot", "run", F.lit(0).alias("place"), F.col("pivot").alias("node"))
     wanted = members.unionByName(pivots)
     # One document stands for all with the same set.
-    holder = keys.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id")).alias("d")).select("node", "d.doc_id")
+    named = F.when(F.col("doc_id").isNotNull(), F.col("row"))
+    holder = keys.filter("n_shingles > 0").groupBy("node").agg(F.coalesce(F.min(named), F.min("row")).alias("row"))
     places = stored(wanted.join(holder, "node"), "measured-pairs")
-    texts = join_small(docs.select("doc_id", "text"), places.select("doc_id").distinct(), "doc_id", "left_semi")
-    dealt = texts.join(places, "doc_id")
+    texts = join_small(docs.select(row_key().alias("row"), "text"), places.select("row").distinct(), "row", "left_semi")
+    dealt = texts.join(places, "row")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -236,7 +237,7 @@ def measured(docs: DataFrame, keys: DataFrame, pairs: DataFrame, k: int) -> Data
             rows = []
             for p, place, node, shingles in zip(frame["pivot"], frame["place"], frame["node"], shingle_sets(frame["text"].tolist(), k)):
                 if set_key(shingles) != node:
-                    continue  # another text under a repeated id
+                    continue  # another text with the same row key
                 if place == 0:
                     pivot, own = p, shingles
                 elif pivot == p:
@@ -265,6 +266,8 @@ def classes_by_row(docs: DataFrame, percent: int, k: int) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     keys = stored(shingle_keys(docs, k), "shingle-keys")
+    if not keys.filter("doc_id is null").isEmpty():  # equal texts without an id share a row key; one is enough to read
+        docs = docs.filter("doc_id is not null").unionByName(docs.filter("doc_id is null").dropDuplicates(["text"]))
     total = keys.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 << min(20, max(6, (total // 2_000_000).bit_length()))
     sizes = keys.filter("n_shingles > 0").select("node", "n_shingles", "bits").distinct()
