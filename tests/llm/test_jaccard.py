@@ -74,6 +74,14 @@ def test_texts_without_an_id_link_like_others(spark):
     assert found == [(7, 7), (8, 7), (None, 7), (None, 7), (None, 7), (None, None)]
 
 
+def test_unrelated_texts_under_one_id_stay(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (2, f"{text} more"), (2, "something else"), (2, "something else"), (2, "a third text"), (3, ""), (None, text)]
+    kept = first_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, text), (2, "something else"), (2, "a third text"), (3, ""), (None, text)], key=str)
+
+
 def test_sample_and_odd_tables(spark, data_root):
     for folder in ("sf0.01", "odd"):
         docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet")

@@ -259,10 +259,11 @@ def open_regions(regions: DataFrame, classes: DataFrame | None) -> DataFrame:
 
 
 def classes_by_row(docs: DataFrame, percent: int, k: int) -> DataFrame:
-    """(doc_id, row, n_shingles, class, component_id) per document; see ``similar_classes``.
+    """(doc_id, row, n_shingles, class, first_row, component_id) per document; see ``similar_classes``.
 
     ``class`` differs between classes even where they share ids; it is 0 for
-    documents without words.
+    documents without words.  ``first_row`` is the row key of the class's
+    document with the smallest id, null without one.
     """
     docs = docs.select("doc_id", "text")
     keys = stored(shingle_keys(docs, k), "shingle-keys")
@@ -321,9 +322,10 @@ def classes_by_row(docs: DataFrame, percent: int, k: int) -> DataFrame:
 
     classes = component_labels(links).withColumnRenamed("component", "class")
     named = keys.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    smallest = named.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    smallest = named.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("component_id"),
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row")))["row"].alias("first_row"))
     return named.join(smallest, "class", "left").select(
-        "doc_id", "row", "n_shingles", "class", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "row", "n_shingles", "class", "first_row", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
@@ -340,18 +342,21 @@ def similar_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame
 
 def with_classes(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
     """The documents with a column ``near_class``, equal for near-duplicates; without words, for equal texts."""
-    classes = classes_by_row(docs, percent, k).filter("n_shingles > 0").select("row", F.col("class").alias("near_class")).distinct()
-    return docs.withColumn("row", row_key()).join(classes, "row", "left").withColumn(
-        "near_class", F.coalesce("near_class", F.xxhash64("text"))).drop("row")
+    classes = classes_by_row(docs, percent, k).filter("n_shingles > 0").select(
+        F.col("row").alias("_row_key"), F.col("class").alias("near_class")).distinct()
+    return docs.withColumn("_row_key", row_key()).join(classes, "_row_key", "left").withColumn(
+        "near_class", F.coalesce("near_class", F.xxhash64("text"))).drop("_row_key")
 
 
 def first_of_each_class(docs: DataFrame, percent: int = 80, k: int = 5) -> DataFrame:
     """The documents without near-duplicates: of each class the one with the smallest id stays, columns unchanged.
 
     Documents without words all stay.  Rows with a null id stay as well, and a
-    repeated row of a kept document stays once.
+    repeated row of a kept document stays once.  Rows that share an id but not the
+    text are judged by their texts.
     """
-    classes = similar_classes(docs, percent, k)
-    dropped = classes.filter("doc_id <> component_id").select("doc_id").distinct()
-    kept = join_small(docs, dropped, "doc_id", "left_anti")
-    return kept.filter(F.col("doc_id").isNull()).unionByName(kept.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]))
+    dropped = classes_by_row(docs, percent, k).filter("doc_id is not null and n_shingles > 0 and row <> first_row").select(
+        F.col("row").alias("_row_key")).distinct()
+    kept = join_small(docs.withColumn("_row_key", row_key()), dropped, "_row_key", "left_anti")
+    named = kept.filter(F.col("doc_id").isNotNull()).dropDuplicates(["_row_key"])
+    return kept.filter(F.col("doc_id").isNull()).unionByName(named).drop("_row_key")
