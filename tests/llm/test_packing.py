@@ -52,6 +52,17 @@ def test_every_byte_is_packed_once(spark):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_windows_do_not_depend_on_partition_settings(spark):
+    rows = [(i, "x" * (60 if i % 2 else 40), f"site{i}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(8)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        assert pack_documents(docs, capacity=100, group=docs["doc_id"]).count() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_edited_copies_never_share_a_sequence(spark, scratch):
     text = " ".join(f"word{i}" for i in range(100))
     rows = [(i, f"{text} edit{i}", f"site{i}") for i in range(40)] + [(90, " \t", "site9"), (None, "other words", "site100"), (5, "again", "site110")]

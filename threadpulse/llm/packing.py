@@ -6,8 +6,8 @@ never share a sequence.  Sequences are kept in order of the room left, each with
 a bitmap of its sources and one of its duplicate groups; when the tightest one
 conflicts, the search goes on to the next until one is compatible.
 
-Packing runs in windows of a fixed number of documents, dealt evenly to all
-tasks, so memory does not depend on the input's size or skew.
+Packing runs in windows of a fixed number of documents, dealt evenly to as many
+tasks as there are windows, so memory does not depend on the input's size or skew.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadpulse.llm.frames import stored
+
 WINDOW_DOCUMENTS = 8192
 
 
@@ -76,7 +78,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, length: Column | None
         for frame in frames:
             for lo in range(0, len(frame), window):
                 part = frame.iloc[lo:lo + window]
-                if size + len(part) > window:
+                # Documents are dealt only about evenly; a few more do not open a window of their own.
+                if size + len(part) > window + window // 4:
                     yield packed(pd.concat(waiting))
                     waiting, size = [], 0
                 waiting.append(part)
@@ -99,8 +102,8 @@ def pack_documents(docs: DataFrame, capacity: int = 8192, length: Column | None
 
     measured = docs.select(F.col(key).alias("key"), length.cast("long").alias("length"), F.col(source).alias("source"),
                            group.alias("group")).filter("length > 0")
-    tasks = max(docs.sparkSession.sparkContext.defaultParallelism,
-                int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    measured = stored(measured, "document-lengths")
+    tasks = max(1, -(-measured.count() // window))
     plan = measured.repartition(tasks).mapInPandas(
         pack, f"length long, doc_ids array<{kind}>, starts array<long>, ends array<long>")
     return plan.select(F.monotonically_increasing_id().alias("sequence"), "length", "doc_ids", "starts", "ends")
