@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.llm import cover_tree, jaccard, licences, neighbours, packing, personal_data, pieces, quality, url_rules, wordpiece
+from threadpulse.llm import cover_tree, jaccard, licences, neighbours, packing, personal_data, pieces, quality, shards, url_rules, wordpiece
 from threadpulse.llm.frames import table
 
 
@@ -72,3 +72,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 100 = 0")).select("query_id", "rank", "vec_id", "score")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 16 shards of nearly equal bytes each document belongs to, and its place there."""
+    placed = shards.assign_shards(table(spark, folder, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
