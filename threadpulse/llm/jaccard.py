@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.llm.frames import stored
 from threadpulse.llm.words import mix, shingle_sets
-from threadpulse.operators.common import join_small
+from threadpulse.operators.common import join_small, small_enough
 from threadpulse.operators.similarity import component_labels
 
 # Shingles gathered before a task writes out what it has counted.
@@ -51,21 +51,21 @@ MAX_COMMON = 4_000_000
 PIVOT_RUN = 2000
 # Pivots that each unfinished region takes, round by round.
 PIVOTS = (1, 12)
+KEY_WEIGHT = 0x9E3779B97F4A7C15
 # 64-bit words of a set's parity bitmap.
 BITMAP_WORDS = 8
 
 
 def set_key(shingles: np.ndarray) -> int:
-    """A 63-bit key of a shingle set (0 only for the empty set)."""
+    """A 63-bit key of a shingle set (0 only for the empty set).  Shingle values are hashes already, so sums of them are too."""
     if not len(shingles):
         return 0
-    spread = mix(shingles)
-    return int(mix(np.array([spread.sum() ^ np.bitwise_xor.reduce(mix(spread)) ^ np.uint64(len(spread))]))[0] >> np.uint64(1)) or 1
+    return (int(shingles.sum()) ^ int(np.bitwise_xor.reduce(shingles)) * KEY_WEIGHT + len(shingles)) % (1 << 63) or 1
 
 
 def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
     """BITMAP_WORDS 64-bit words; a bit is set when an odd number of shingles falls on it."""
-    places = (mix(shingles) % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)
+    places = (shingles % np.uint64(64 * BITMAP_WORDS)).astype(np.int64)
     return np.packbits(np.bincount(places, minlength=64 * BITMAP_WORDS).astype(np.uint8) & 1).view(np.int64)
 
 
@@ -159,14 +159,17 @@ def shared_prefixes(docs: DataFrame, k: int, percent: int, buckets: int) -> Data
     def prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
         known = common.value
+        likely = np.zeros(1 << 24, bool)  # by their last bits, most shingles are known not to be common
+        likely[known & (len(likely) - 1)] = True
         for frame in frames:
             for shingles in shingle_sets(frame["text"].tolist(), k):
                 if not len(shingles):
                     continue
                 need = prefix_length(len(shingles), percent)
                 short = (shingles >> np.uint64(32 - bits)).astype(np.int64)
-                at = np.searchsorted(known, short)
-                often = known[np.minimum(at, len(known) - 1)] == short if len(known) else np.zeros(len(short), bool)
+                often = likely[short & (len(likely) - 1)]
+                sought = short[often]
+                often[often] = known[np.minimum(np.searchsorted(known, sought), len(known) - 1)] == sought
                 first = np.concatenate([shingles[~often], shingles[often]])[:need]
                 held.append((first, np.full(len(first), set_key(shingles), dtype=np.int64), np.arange(len(first), dtype=np.uint32)))
                 size += len(first)
@@ -227,8 +230,11 @@ def measured(docs: DataFrame, keys: DataFrame, pairs: DataFrame, k: int) -> Data
     named = F.when(F.col("doc_id").isNotNull(), F.col("row"))
     holder = keys.filter("n_shingles > 0").groupBy("node").agg(F.coalesce(F.min(named), F.min("row")).alias("row"))
     places = stored(wanted.join(holder, "node"), "measured-pairs")
-    texts = join_small(docs.select(row_key().alias("row"), "text"), places.select("row").distinct(), "row", "left_semi")
-    dealt = texts.join(places, "row")
+    texts = docs.select(row_key().alias("row"), "text")
+    if small_enough(places):
+        dealt = texts.join(F.broadcast(places), "row")
+    else:  # only texts to be measured are sorted by row
+        dealt = join_small(texts, places.select("row").distinct(), "row", "left_semi").join(places, "row")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
