@@ -30,7 +30,7 @@ from threadpulse.llm.frames import stored
 WORD = r"[a-zÀ-ÿ]+"
 SEGMENTS = 3
 # Different words counted in a task before it hands them on.
-HELD_WORDS = 500_000
+HELD_WORDS = 200_000
 
 
 def word_counts(docs: DataFrame, least_length: int) -> DataFrame:
