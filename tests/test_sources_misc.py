@@ -43,9 +43,9 @@ def test_small_helpers(spark):
     assert [(r["site"], r["height"]) for r in tallest] == [(7, 12), (8, 31), (9, 2)]
     page = profile.ranked(df, [F.col("height").desc(), F.col("site")], 2, 1).collect()
     assert [r["height"] for r in page] == [12, 9]
-    vals = spark.createDataFrame([(v,) for v in [1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 5, 5, 5, 5, 6, 6, 7]], "v int")
-    top = profile.top_values(vals, "v", 7).orderBy("rank").collect()
-    assert [(r["v"], r["posts"]) for r in top] == [(5, 4), (1, 3), (2, 3), (3, 3), (6, 2), (4, 1), (7, 1)]
+    colours = spark.createDataFrame([(c,) for c in ["teal"] * 2 + ["amber"] * 9 + ["rust"] * 2 + ["plum"]], "colour string")
+    top = profile.top_values(colours, "colour", 3).orderBy("rank").collect()
+    assert [(r["colour"], r["posts"]) for r in top] == [("amber", 9), ("rust", 2), ("teal", 2)]
     t = spark.createDataFrame([(100,), (100 + 86399,), (100 + 86400 * 3,)], "created_utc long")
     assert [r["day"] for r in days_since_first(t).collect()] == [0, 0, 3]
     w = spark.createDataFrame([("Don't stop, ok?!",)], "t string").select(tokenize_words(F.col("t")).alias("w"))

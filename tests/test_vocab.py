@@ -1,17 +1,20 @@
-from pyspark.sql import functions as F
+import random
+from collections import Counter, defaultdict
 
-from threadpulse.operators import text, vocab
+from threadpulse.operators import vocab
 
 
-def test_vocabulary_min_df_and_ranking(spark):
-    rows = [("a", "rain falls on hills hills hills"), ("b", "rain falls on fields hills"),
-            ("c", "fields where rain falls on lakes"), ("d", "on fields rain falls")]
-    docs = spark.createDataFrame(rows, "name string, text string")
-    terms = text.tokenize_documents(docs).withColumnRenamed("tokens", "terms")
-    unit_counts = vocab.explode_terms(terms, ["name"]).groupBy("name", "term").agg(F.count(F.lit(1)).alias("n"))
-    v = vocab.vocabulary(unit_counts, min_df=3, unit_col="name").orderBy("term_id").collect()
-    assert [(r["term_id"], r["term"], r["df"], r["total"]) for r in v] == [
-        (0, "falls", 4, 4), (1, "on", 4, 4), (2, "rain", 4, 4), (3, "fields", 3, 3)]
+def test_vocabulary_equals_a_plain_count(spark):
+    rng = random.Random(11)
+    docs = [[f"w{int(rng.expovariate(0.3))}" for _ in range(rng.randint(0, 30))] for _ in range(60)]
+    rows = spark.createDataFrame([(i % 12, tokens) for i, tokens in enumerate(docs)], "week long, terms array<string>")
+    totals, weeks = Counter(t for tokens in docs for t in tokens), defaultdict(set)
+    for i, tokens in enumerate(docs):
+        for t in tokens:
+            weeks[t].add(i % 12)
+    kept = sorted((t for t in totals if len(weeks[t]) >= 4), key=lambda t: (-totals[t], t))[:8]
+    got = vocab.vocabulary(vocab.week_term_counts(rows), min_df=4, max_size=8).orderBy("term_id").collect()
+    assert [tuple(r) for r in got] == [(i, t, len(weeks[t]), totals[t]) for i, t in enumerate(kept)]
 
 
 def test_counts_agree_with_totals(spark):

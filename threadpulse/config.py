@@ -38,10 +38,6 @@ class TrendConfig:
     bigrams_from: str = "filtered"
 
     def validate(self) -> "TrendConfig":
-        if self.num_weeks < 2 * self.period:
-            raise ValueError(
-                f"num_weeks={self.num_weeks} must be at least 2 * period={2 * self.period}"
-            )
         if self.model not in ("additive", "multiplicative"):
             raise ValueError(f"unknown model {self.model!r}")
         if self.bigrams_from not in ("filtered", "unfiltered"):
@@ -49,3 +45,8 @@ class TrendConfig:
         if not 0.0 < self.sample_fraction <= 1.0:
             raise ValueError("sample_fraction must lie in (0, 1]")
         return self
+
+    def check_decomposition(self) -> None:
+        """Series shorter than two periods have no seasonal part."""
+        if self.num_weeks < 2 * self.period:
+            raise ValueError(f"num_weeks={self.num_weeks} must be at least 2 * period={2 * self.period}")

@@ -55,8 +55,8 @@ def top_values(df: DataFrame, col: str, k: int = 25, group: str | None = None, o
 
 
 def top_posts(docs: DataFrame, k: int = 20, bucket: str = "week") -> DataFrame:
-    """Per bucket, the k highest-scoring distinct rows."""
-    rows = docs.filter(F.col("score").isNotNull()).select(bucket, "kind", "source_id", "score", "text").distinct()
+    """Per bucket, the k highest-scoring documents; rows that repeat in every column but doc_id count once."""
+    rows = docs.filter(F.col("score").isNotNull()).drop("doc_id").distinct()
     order = [F.col("score").desc(), F.col("kind").asc(), F.col("source_id").asc(), F.col("text").asc_nulls_first()]
     ranked = top_k_per_group(rows, [bucket], order, k)
     return ranked.select(bucket, F.col("rank").cast("int"), "kind", "source_id", "score", "text")

@@ -103,6 +103,6 @@ def hashed_term_frequencies(df: DataFrame, num_features: int = 2 ** 18, tokens_c
 
 
 def persist_vocabulary(vocab: DataFrame, path: str) -> DataFrame:
-    """Write the vocabulary as Parquet so later runs can reuse it, and read it back."""
-    vocab.write.mode("overwrite").parquet(path)
+    """Write the vocabulary as Parquet to a new folder so later runs can reuse it, and read it back."""
+    vocab.write.parquet(path)
     return vocab.sparkSession.read.parquet(path)

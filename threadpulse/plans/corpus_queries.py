@@ -206,7 +206,7 @@ SELECT kind, CAST(rank AS INTEGER) AS rank, author, CAST(posts AS BIGINT) AS pos
 """
 
 TOP_POSTS_PER_WEEK_SQL = "WITH " + tq.DOCUMENTS_CTE + """,
-kept AS (SELECT DISTINCT week, kind, source_id, score, text FROM docs WHERE score IS NOT NULL),
+kept AS (SELECT DISTINCT * EXCLUDE (doc) FROM docs WHERE score IS NOT NULL),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY week ORDER BY score DESC, kind, source_id, text NULLS FIRST) AS rank
   FROM kept

@@ -7,13 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.operators import posts
+from threadpulse.operators import landings, posts
 from threadpulse.plans.inputs import table
 from threadpulse.session import scratch_path
 from threadpulse.sources import dump
 from threadpulse.sources.schema import load_fields
-from threadpulse.sources.writers import write_daily
-from threadpulse.streaming.landed import ingest_landed
+from threadpulse.sources.writers import write_day
+from threadpulse.streaming.landed import ingest_landed, type_landed
 
 MERGE_COLUMNS = ["id", "link_id", "created_utc", "retrieved_on", "author", "body", "score", "edited"]
 
@@ -64,7 +64,7 @@ def extract_daily_posts(spark: SparkSession, folder: str, as_of: dt.date = dt.da
         kept = chosen_df.filter((F.col("created_utc") >= F.lit(start)) & (F.col("created_utc") < F.lit(end)))
         out = posts.conform(kept, fields, "absent or null").withColumn("year", F.lit(day.year)).withColumn(
             "month", F.lit(day.month)).withColumn("day", F.lit(day.day))
-        write_daily(out, root, kind)
+        write_day(out, root, kind, day)
         results[kind] = out
     return results[post_type]
 
@@ -80,6 +80,20 @@ def ingest_landed_stream(spark: SparkSession, folder: str, sink: str | None = No
     return ingest_landed(spark, f"{folder.rstrip('/')}/[l]anded_rows.parquet", sink, checkpoint, fields)
 
 
+def publish_landed_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The landed files' posts as Parquet tables of comments and submissions by day; of each file the latest landing."""
+    defaults = table(spark, folder, "field_defaults")
+    fields = {kind: load_fields(defaults, kind) for kind in landings.POST_TYPES}
+    landed = table(spark, folder, "landed_rows")
+    paths = landings.publish_landings(landed, root or scratch_path(spark, "published-posts"), fields)
+    return landings.read_published(spark, paths, type_landed(landed, fields).schema)
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post type and day: how often it landed, and what the latest landing holds, lost or has from other days."""
+    return landings.audit_landings(table(spark, folder, "landed_rows"))
+
+
 def parse_dump_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Dump lines parsed with a status; blank and malformed lines go to a quarantine table."""
     parsed = dump.parse_lines(table(spark, folder, "dump_lines"))

@@ -6,6 +6,8 @@ the column names and types users of the job see.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from threadpulse.config import TrendConfig
 from threadpulse.operators import attribution as attr
 from threadpulse.operators import decompose, documents, text, vocab
 from threadpulse.plans.inputs import table, trend_job
+from threadpulse.plans.refresh import refresh_between
+from threadpulse.session import scratch_path
 
 
 def build_documents(spark: SparkSession, folder: str, start_year: int = 2013) -> DataFrame:
@@ -63,9 +67,18 @@ def week_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return trend_job(spark, folder).week_counts.select(F.col("week").cast("bigint"), "term", "n")
 
 
-def week_vocabulary(spark: SparkSession, folder: str, min_df: int = 10, max_size: int = 2 ** 20) -> DataFrame:
-    """Vocabulary of terms seen in at least min_df weeks, with ids by total count."""
-    return trend_job(spark, folder, TrendConfig(min_df=min_df, max_vocab=max_size)).vocabulary
+def week_vocabulary(spark: SparkSession, folder: str, min_df: int = 10, max_size: int = 2 ** 20, path: str | None = None) -> DataFrame:
+    """Vocabulary of terms seen in at least min_df weeks, with ids by total count, stored in a new folder."""
+    found = trend_job(spark, folder, TrendConfig(min_df=min_df, max_vocab=max_size)).vocabulary
+    return vocab.persist_vocabulary(found, path or scratch_path(spark, "vocabulary"))
+
+
+def refresh_trends(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2023, 1, 1), config: TrendConfig = TrendConfig(),
+                   store: str | None = None) -> DataFrame:
+    """Burst summary after a refresh: counts up to ``cutoff`` (UTC) are stored first, then the later posts are added."""
+    tables = (table(spark, folder, name) for name in ("comments", "submissions", "stop_words"))
+    seconds = int(cutoff.replace(tzinfo=dt.timezone.utc).timestamp())
+    return refresh_between(*tables, config, store or scratch_path(spark, "trend-store"), [seconds]).summary
 
 
 def term_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,7 @@ class TrendJob:
     @cached_property
     def parts(self) -> DataFrame:
         c = self.config
+        c.check_decomposition()
         return decompose.decompose(self.series, c.period, c.model)
 
     @cached_property

@@ -33,6 +33,16 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schema).csv(f"{root.rstrip('/')}/latest_run")
 
 
+def write_day(df: DataFrame, root: str, post_type: str, day: dt.date) -> str:
+    """Header CSV of one day under ``<root>/<post_type>/year=YYYY/month=MM/day=DD``.
+
+    The day's earlier rows are replaced, also when ``df`` is empty; other days stay.
+    """
+    path = f"{root.rstrip('/')}/{post_type}/{day:year=%Y/month=%m/day=%d}"
+    df.drop("year", "month", "day").write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    return path
+
+
 def write_daily(df: DataFrame, root: str, post_type: str) -> str:
     """Header CSV under ``<root>/<post_type>/year=YYYY/month=MM/day=DD`` with zero-padded keys.
 
@@ -43,14 +53,8 @@ def write_daily(df: DataFrame, root: str, post_type: str) -> str:
     padded = (df.withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0"))
               .withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
               .withColumn("day", F.lpad(F.col("day").cast("string"), 2, "0")))
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (padded.write.mode("overwrite").partitionBy("year", "month", "day")
-         .option("header", "true").option("escape", '"').csv(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (padded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", "day")
+     .option("header", "true").option("escape", '"').csv(path))
     return path
 
 

@@ -30,8 +30,8 @@ def _partition_key(path: Column, name: str) -> Column:
     return F.regexp_extract(path, rf"(?:^|/){name}=([0-9]+)(?:/|$)", 1).try_cast("int")
 
 
-def type_landed(rows: DataFrame, defaults: dict[str, list[Field]]) -> DataFrame:
-    """Typed landed rows: counts read as integers (else the field default), 'None' as null."""
+def type_landed(rows: DataFrame, defaults: dict[str, list[Field]], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed landed rows: counts read as integers (else the field default), 'None' as null; ``keep`` names columns to copy."""
     def count_col(name: str) -> Column:
         v = F.col(name)
         t = F.trim(v)
@@ -50,7 +50,7 @@ def type_landed(rows: DataFrame, defaults: dict[str, list[Field]]) -> DataFrame:
         "community", "landed_at",
         _partition_key(F.col("file_path"), "year").alias("year"),
         _partition_key(F.col("file_path"), "month").alias("month"),
-        _partition_key(F.col("file_path"), "day").alias("day"),
+        _partition_key(F.col("file_path"), "day").alias("day"), *keep,
     )
 
 
