@@ -18,6 +18,8 @@ CASES = [
     ("monthly_max_subscribers", cq.monthly_max_subscribers, cq.MONTHLY_MAX_SUBSCRIBERS_SQL),
     ("week_profile", cq.week_profile, cq.WEEK_PROFILE_SQL),
     ("top_authors", cq.top_authors, cq.TOP_AUTHORS_SQL),
+    ("flair_counts", cq.flair_counts, cq.FLAIR_COUNTS_SQL),
+    ("days_since_first", cq.days_since_first, cq.DAYS_SINCE_FIRST_SQL),
     ("top_posts_per_week", cq.top_posts_per_week, cq.TOP_POSTS_PER_WEEK_SQL),
     ("corpus_stats", cq.corpus_stats, cq.CORPUS_STATS_SQL),
     ("search_text", cq.search_text, cq.SEARCH_TEXT_SQL),

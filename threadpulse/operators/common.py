@@ -68,6 +68,22 @@ def rank_in_order(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     return out.drop("__pid", "__mid", "__off", "__mid0")
 
 
+def amount_before(df: DataFrame, group: str, order: list[Column], amount: str, name: str = "before") -> DataFrame:
+    """Add the sum of ``amount`` over a group's earlier rows, without one task per group.
+
+    Rows are sorted over all tasks; a row's sum is that of its group in earlier
+    partitions plus that of the rows before it in its own partition.
+    """
+    ordered = stored(df.orderBy(group, *order).withColumn("__pid", F.spark_partition_id()).withColumn(
+        "__mid", F.monotonically_increasing_id()), "in-order")
+    earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(group, "__pid").agg(F.sum(amount).alias("__n")).withColumn("__off", F.sum("__n").over(earlier)).drop("__n")
+    within = Window.partitionBy(group, "__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
+    summed = ordered.withColumn("__own", F.sum(amount).over(within)).join(parts, [group, "__pid"])
+    total = F.coalesce("__own", F.lit(0)) + F.coalesce("__off", F.lit(0))
+    return summed.withColumn(name, total.cast("long")).drop("__pid", "__mid", "__own", "__off")
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     name: str = "rank") -> DataFrame:
     """The first k rows of each group by ``order``, ranked from 1."""

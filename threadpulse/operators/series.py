@@ -112,3 +112,10 @@ def series_long(wide: DataFrame, key: str = "term_name", prefix: str = "week_")
     long = wide.select(key, *cols).unpivot([key], cols, "__col", "y")
     return long.select(F.col(key), F.substring("__col", len(prefix) + 1, 10).cast("int").alias("week"),
                        F.col("y"))
+
+
+def series_long(wide: DataFrame, key: str = "term_name") -> DataFrame:
+    """(term, week, y): the inverse of ``series_wide``; other columns are dropped, emptied cells stay null."""
+    weeks = [c for c in wide.columns if c.startswith("week_")]
+    cells = wide.unpivot(key, weeks, "__week", "y")
+    return cells.select(F.col(key).alias("term"), F.substring_index("__week", "_", -1).cast("int").alias("week"), F.col("y").cast("long").alias("y"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadpulse.functions.text import is_alphabetic, ngrams, tokenize
-from threadpulse.operators.common import rank_in_order
+from threadpulse.operators.common import amount_before, join_small, rank_in_order
 
 # Stop lists up to this size are inlined into the plan as a hash set.
 INLINE_WORD_LIMIT = 50_000
@@ -169,3 +169,19 @@ def week_pooled_bigrams(filtered: DataFrame, week_col: str = "week", tokens_col:
     pairs = ranked.join(nxt, "__pos").filter(F.col(week_col) == F.col("__nweek"))
     boundary = pairs.select(week_col, F.concat(F.col("__last"), F.lit(" "), F.col("__nfirst")).alias("term"))
     return inner.unionByName(boundary).groupBy(week_col, "term").agg(F.count(F.lit(1)).alias("n"))
+
+
+def bucket_tokens(docs: DataFrame, stop_words: DataFrame, bucket: str = "week") -> DataFrame:
+    """(bucket, position, token, kept): every token of each bucket's documents, in document order.
+
+    Documents are ordered by created, kind, source_id and text, nulls first; positions count
+    from 1.  ``kept`` is false for stop words, ignoring case.
+    """
+    order = [F.col(c).asc_nulls_first() for c in ("created", "kind", "source_id", "text")]
+    sized = tokenize_documents(docs).select(bucket, "created", "kind", "source_id", "text", "tokens", F.size("tokens").alias("n"))
+    placed = amount_before(sized.filter("n > 0"), bucket, order, "n")
+    tokens = placed.select(bucket, "before", F.posexplode("tokens").alias("at", "token")).withColumn("__w", F.lower("token"))
+    stops = stop_words.select(F.lower("word").alias("__w"), F.lit(True).alias("__stop")).filter("__w is not null").distinct()
+    return join_small(tokens, stops, "__w", "left").select(
+        F.col(bucket).cast("long").alias(bucket), (F.col("before") + F.col("at") + 1).alias("position"), "token",
+        F.col("__stop").isNull().alias("kept"))

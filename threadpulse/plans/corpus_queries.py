@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadpulse.functions import time
 from threadpulse.operators import documents, profile, text
 from threadpulse.plans.inputs import table
 from threadpulse.plans import trend_queries as tq
@@ -95,6 +96,18 @@ def top_authors(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
     return out.select("kind", "rank", "author", F.col("posts").cast("bigint"))
 
 
+def days_since_first(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post with the number of whole days since the first one; posts without a time are left out."""
+    posts = [table(spark, folder, kind).select(F.lit(kind).alias("kind"), "id", "created_utc") for kind in ("comments", "submissions")]
+    timed = posts[0].unionByName(posts[1]).filter("created_utc is not null and created_utc <> 0")
+    return time.days_since_first(timed, out="day_index")
+
+
+def flair_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions under each flair, those without one included."""
+    return table(spark, folder, "submissions").groupBy("link_flair_text").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def top_posts_per_week(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Highest-scoring posts of each week."""
     return profile.top_posts(build_documents(spark, folder), k)
@@ -264,3 +277,13 @@ SELECT c.id, regexp_extract(c.link_id, '[^_]*$') AS thread_id, c.created_utc, c.
        s.title, s.permalink
 FROM comments c LEFT JOIN current_subs s ON s.id = regexp_extract(c.link_id, '[^_]*$')
 """
+
+FLAIR_COUNTS_SQL = "SELECT link_flair_text, count(*) AS posts FROM submissions GROUP BY ALL"
+
+DAYS_SINCE_FIRST_SQL = """
+WITH posts AS (
+  SELECT 'comments' AS kind, id, created_utc FROM comments UNION ALL SELECT 'submissions', id, created_utc FROM submissions
+)
+SELECT kind, id, created_utc, CAST(floor((created_utc - min(created_utc) OVER ()) / 86400) AS BIGINT) AS day_index
+FROM posts WHERE created_utc <> 0
+"""

@@ -94,11 +94,17 @@ def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landings.audit_landings(table(spark, folder, "landed_rows"))
 
 
-def parse_dump_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
-    """Dump lines parsed with a status; blank and malformed lines go to a quarantine table."""
-    parsed = dump.parse_lines(table(spark, folder, "dump_lines"))
-    if quarantine_path is not None:
-        dump.quarantine(parsed, quarantine_path)
+def parse_dump_lines(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Dump lines parsed with a status.
+
+    A new folder ``path`` gets all rows, ``quarantine`` with the blank and malformed ones,
+    and ``status_counts``.
+    """
+    path = path or scratch_path(spark, "parsed-lines")
+    dump.parse_lines(table(spark, folder, "dump_lines")).write.parquet(f"{path}/lines")
+    parsed = spark.read.parquet(f"{path}/lines")
+    dump.quarantine(parsed, f"{path}/quarantine")
+    dump.status_counts(parsed).write.parquet(f"{path}/status_counts")
     return parsed
 
 
@@ -107,14 +113,18 @@ def field_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return dump.field_coverage(table(spark, folder, "dump_lines"))
 
 
-def convert_dump(spark: SparkSession, folder: str, post_type: str = "comments", out_path: str | None = None) -> DataFrame:
-    """Typed rows of one post kind's dump lines, written as Parquet."""
+def convert_dump(spark: SparkSession, folder: str, post_type: str = "comments", path: str | None = None) -> DataFrame:
+    """Typed rows of one post kind's dump lines.
+
+    A new folder ``path`` gets them as ``posts`` and, as ``status_counts``, how many lines
+    parsed or failed.
+    """
+    path = path or scratch_path(spark, "converted-dump")
     fields = load_fields(table(spark, folder, "field_defaults"), post_type)
-    rows = dump.convert_lines(table(spark, folder, "dump_lines"), fields, post_type)
-    if out_path is not None:
-        rows.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return rows
+    lines = table(spark, folder, "dump_lines").filter(F.col("file_name").startswith(f"dump/{post_type}_"))
+    dump.convert_lines(lines, fields, post_type).write.parquet(f"{path}/posts")
+    dump.status_counts(dump.parse_lines(lines)).write.parquet(f"{path}/status_counts")
+    return spark.read.parquet(f"{path}/posts")
 
 
 # DuckDB statements of the typed-record queries.

@@ -49,6 +49,11 @@ def term_series_wide(spark: SparkSession, folder: str) -> DataFrame:
     return series.series_wide(job.summary, job.series, job.config.num_weeks)
 
 
+def series_long(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table of burst terms turned back into one row per term and week."""
+    return series.series_long(term_series_wide(spark, folder))
+
+
 def trend_band(spark: SparkSession, folder: str, k: float = 5.0, period: int = 52) -> DataFrame:
     """Moving band of trend +- k moving std around each series."""
     return bursts.trend_band(trend_job(spark, folder).series, k, period)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.config import TrendConfig
 from threadpulse.operators import attribution as attr
-from threadpulse.operators import decompose, documents, text, vocab
+from threadpulse.operators import decompose, documents, events, text, vocab
 from threadpulse.plans.inputs import table, trend_job
 from threadpulse.plans.refresh import refresh_between
 from threadpulse.session import scratch_path
@@ -56,6 +56,17 @@ def document_terms(spark: SparkSession, folder: str, bigrams_from: str = "filter
     return job.terms_docs.select("kind", "source_id", "thread_id", "week", "terms")
 
 
+def bucket_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of each week in document order, with stop words marked."""
+    return text.bucket_tokens(build_documents(spark, folder), table(spark, folder, "stop_words"))
+
+
+def burst_events(spark: SparkSession, folder: str, threshold: float = 0.6, config: TrendConfig = TrendConfig()) -> DataFrame:
+    """Burst terms gathered into events by the week and the threads they peak in."""
+    job = trend_job(spark, folder, config)
+    return events.burst_events(job.terms_docs, job.summary, threshold)
+
+
 def week_pooled_bigrams(spark: SparkSession, folder: str) -> DataFrame:
     """Bigrams over each week's pooled tokens, crossing document boundaries, with counts."""
     job = trend_job(spark, folder)

@@ -42,8 +42,8 @@ def _integer(v: Column) -> Column:
     return F.when(v.rlike(r"^-?[0-9]+$"), v.try_cast("bigint"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per line with status 'blank', 'ok' or 'malformed' and the main fields of ok lines."""
+def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per line with status 'blank', 'ok' or 'malformed' and the main fields of ok lines; ``keep`` names columns to copy."""
     m = json_map(F.col("line"))
     staged = lines.select("line_no", "file_name", "line", m.alias("__m"))
     blank = F.col("line").isNull() | F.col("line").rlike(r"^\s*$")
@@ -59,7 +59,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_no", "status", dump_kind(F.col("file_name")).alias("kind"),
         field("id").alias("id"), field("author").alias("author"), field("link_id").alias("link_id"),
         field("created_utc", True).alias("created_utc"), field("score", True).alias("score"),
-        F.when(~ok, F.col("line")).alias("raw"),
+        F.when(~ok, F.col("line")).alias("raw"), *keep,
     )
 
 
@@ -68,9 +68,8 @@ def status_counts(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame, path: str) -> str:
-    """Write blank and malformed lines (with their raw text) to a quarantine table."""
-    parsed.filter(F.col("status") != "ok").select("line_no", "kind", "status", "raw").write.mode(
-        "overwrite").parquet(path)
+    """Write blank and malformed lines (with their raw text) to a new quarantine table."""
+    parsed.filter(F.col("status") != "ok").select("line_no", "kind", "status", "raw").write.parquet(path)
     return path
 
 
@@ -162,7 +161,8 @@ def read_zstd_lines(spark: SparkSession, paths: list[str], batch_lines: int = 65
             for path in batch.column("path").to_pylist():
                 dctx = zstandard.ZstdDecompressor(max_window_size=ZSTD_MAX_WINDOW)
                 names, nos, texts = [], [], []
-                fs, inner = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+                local = path if path.startswith("/") else path.removeprefix("file:") if "://" not in path else None
+                fs, inner = (pafs.LocalFileSystem(), local) if local else pafs.FileSystem.from_uri(path)
                 with fs.open_input_stream(inner, compression=None) as fh, dctx.stream_reader(fh) as reader:
                     stream = io.TextIOWrapper(reader, encoding="utf-8", errors="replace", newline="\n")
                     for i, raw in enumerate(stream):
