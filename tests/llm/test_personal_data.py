@@ -1,6 +1,8 @@
+import random
 import re
+import time
 
-from threadpulse.llm.personal_data import KINDS, base_spans, candidates, find_personal_data, passes_luhn, redact
+from threadpulse.llm.personal_data import KINDS, base_spans, candidates, covered_before, find_personal_data, passes_luhn, redact
 
 PATTERNS = [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -80,3 +82,21 @@ def test_long_assignments_take_linear_time():
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, n_chars long")
     assert find_personal_data(empty).count() == redact(empty).count() == 0
+
+
+def test_covered_characters_equal_a_plain_count():
+    rng = random.Random(1)
+    spans = [(0, s := rng.randrange(300), s + rng.randint(1, 20)) for _ in range(60)]
+    before = covered_before(spans)
+    for _ in range(300):
+        start, end = sorted(rng.sample(range(330), 2))
+        assert before(end) - before(start) == sum(max(0, min(e, end) - max(s, start)) for _, s, e in spans)
+
+
+def test_many_spans_take_linear_time():
+    """Made-up addresses and credentials side by side."""
+    text = "mail a1@b.example token=abcdefgh12345 " * 8000
+    found, failed = base_spans(text)
+    began = time.process_time()
+    assert len(list(candidates(text, found, failed))) >= 8000
+    assert time.process_time() - began < 5

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from threadpulse.llm.cover_tree import CoverTree, link_vectors, linked_points
-from threadpulse.llm.neighbours import nearest_neighbours
+from threadpulse.llm.neighbours import CollisionIndex, nearest_neighbours
 
 
 def plain_links(keys, vectors, cosine):
@@ -87,3 +87,26 @@ def test_odd_vectors_take_no_part(spark):
     copies = sorted((r["rank"], r["vec_id"], r["score"]) for r in out if r["query_id"] == 30)
     assert copies == [(1, 0, 0.0), (2, 31, 0.0), (3, 32, 0.0)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_a_full_shard_is_searched_without_measuring_most_of_it():
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(300, 64))[rng.integers(0, 300, 16_384)] + 0.9 * rng.normal(size=(16_384, 64))
+    index, hits = CollisionIndex(vectors), 0
+    for q in range(0, 16_384, 512):
+        gaps = np.linalg.norm(vectors - vectors[q], axis=1)
+        gaps[q] = np.inf
+        hits += len(set(index.search(vectors[q], 10, q)[0]) & set(np.argsort(gaps)[:10]))
+    assert hits >= 0.9 * 320 and index.measured < 0.3 * 32 * 16_384
+
+
+def test_very_large_vectors_have_neighbours(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(60, 4)).tolist() + [[x, 0.0, 0.0, 1.0] for x in (1e160, 1.2e160, 1.7e308, -1.7e308, 1e60)]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in nearest_neighbours(table, table, k=64).collect()}
+    assert len(found) == 65 * 64
+    assert found[60, 1][0] == 61 and abs(found[60, 1][1] / 0.2e160 - 1) < 1e-12
+    assert found[62, 64] == (63, float("inf")) and found[63, 64] == (62, float("inf"))
+    for q in range(60):
+        assert [found[q, r][0] for r in range(1, 60)] == [i for _, i in nearest(list(enumerate(vectors[:60])), q, vectors[q], 59)]

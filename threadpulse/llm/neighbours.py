@@ -26,6 +26,9 @@ from threadpulse.llm.frames import stored
 
 SHARD_VECTORS = 16_384
 QUERY_BLOCK = 2048
+# Squares of numbers below this stay in range; a vector this many times larger than most is an outlier.
+SQUARES_FIT = 1e150
+OUTLIER = 1e4
 
 
 @dataclass(frozen=True)
@@ -37,35 +40,68 @@ class SearchSettings:
     vectors have been verified.
     """
 
-    lines: int = 48
+    lines: int = 128
     width: float = 1.36
-    factor: float = 1.25
-    share: float = 0.72
+    factor: float = 1.1
+    share: float = 0.8
     stop: float = 1.0
     seed: int = 7
 
 
+def distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Euclidean distances in double precision; very large numbers are scaled by a power of two, which is exact."""
+    largest = np.maximum(np.abs(vectors).max(axis=1, initial=0.0), np.abs(query).max(initial=0.0))
+    if largest.max(initial=0.0) < SQUARES_FIT:
+        gap = vectors - query
+        return np.sqrt(np.einsum("ij,ij->i", gap, gap))
+    scale = np.where(largest < SQUARES_FIT, 0, np.frexp(largest)[1])
+    gap = np.ldexp(vectors, -scale[:, None]) - np.ldexp(query, -scale[:, None])
+    with np.errstate(over="ignore"):
+        return np.ldexp(np.sqrt(np.einsum("ij,ij->i", gap, gap)), scale)
+
+
+def nearest(distance: np.ndarray, seen: np.ndarray, k: int, own: int) -> tuple[np.ndarray, np.ndarray]:
+    """(indexes, distances) of the k nearest measured vectors but ``own``; ties go to the smaller index."""
+    best = np.flatnonzero(seen)
+    best = best[best != own]
+    best = best[np.argsort(distance[best], kind="stable")[:k]]
+    return best, distance[best]
+
+
 class CollisionIndex:
-    """Sorted projections of one shard."""
+    """Sorted projections of one shard.
+
+    Vectors far larger than most are not indexed, as windows would take long to reach
+    them; every query measures them.  ``measured`` counts the distances taken so far.
+    """
 
     def __init__(self, vectors: np.ndarray, settings: SearchSettings = SearchSettings()):
-        self.vectors, self.settings = vectors, settings
+        self.vectors, self.settings, self.measured = vectors, settings, 0
         self.lines = np.random.default_rng(settings.seed).normal(size=(vectors.shape[1], settings.lines))
-        places = vectors @ self.lines
+        size = np.abs(vectors).max(axis=1)
+        self.limit = min(OUTLIER * float(np.median(size)), SQUARES_FIT)
+        self.outliers = np.flatnonzero(size > self.limit)
+        places = np.where(size[:, None] > self.limit, 0.0, vectors) @ self.lines
         self.order = np.argsort(places, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(places.T, self.order, axis=1)
         # Start at a radius that covers few vectors: a fraction of the typical spread.
-        self.first_radius = max(float(np.median(np.std(places, axis=0))) * 0.25, 1e-12)
+        self.first_radius = max(float(np.median(np.std(places, axis=0))) * 0.5, 1e-12)
 
     def search(self, query: np.ndarray, k: int, own: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """(indexes, distances) of the k nearest verified vectors; ``own`` is left out."""
         s, n = self.settings, len(self.vectors)
-        centre = query @ self.lines
         hits = np.zeros(n, dtype=np.int16)
         distance = np.full(n, np.inf)
         seen = np.zeros(n, bool)
+        first = self.outliers if np.abs(query).max() <= self.limit else np.arange(n)
+        distance[first] = distances(self.vectors[first], query)
+        seen[first] = True
+        self.measured += len(first)
         if own >= 0:
             seen[own] = True
+        if seen.all():
+            return nearest(distance, seen, k, own)
+        centre = query @ self.lines
         lo = hi = None
         radius, needed = self.first_radius, math.ceil(s.share * s.lines)
         while True:
@@ -82,14 +118,13 @@ class CollisionIndex:
             lo, hi = left, right
             new = np.flatnonzero((hits >= needed) & ~seen)
             if len(new):
-                gap = self.vectors[new] - query
-                distance[new] = np.sqrt(np.einsum("ij,ij->i", gap, gap))
+                distance[new] = distances(self.vectors[new], query)
                 seen[new] = True
-            found = np.isfinite(distance).sum()
-            if seen.all() or (found >= k and np.partition(distance, k - 1)[k - 1] <= s.stop * radius):
-                best = np.lexsort((np.arange(n), distance))[:k]
-                best = best[np.isfinite(distance[best])]
-                return best, distance[best]
+                self.measured += len(new)
+            if own >= 0:
+                distance[own] = np.inf
+            if seen.all() or (n >= k and np.partition(distance, k - 1)[k - 1] <= s.stop * radius):
+                return nearest(distance, seen, k, own)
             radius *= s.factor
 
 

@@ -13,7 +13,9 @@ work on a small table of counts over the whole corpus.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,6 +106,18 @@ def _secret(text: str, start: int, end: int, name: str, quoted: bool) -> tuple[i
     return 4, start, end, votes, quoted
 
 
+def covered_before(spans: list[tuple[int, int, int]]) -> Callable[[int], int]:
+    """How many characters before a place the spans cover, those in several spans counted for each."""
+    starts, ends = sorted(s for _, s, _ in spans), sorted(e for *_, e in spans)
+    start_sums, end_sums = [0, *accumulate(starts)], [0, *accumulate(ends)]
+
+    def before(place: int) -> int:
+        begun, over = bisect_left(starts, place), bisect_left(ends, place)
+        return begun * place - start_sums[begun] - over * place + end_sums[over]
+
+    return before
+
+
 def candidates(text: str, found: list, failed: list) -> Iterator[tuple[int, int, int, int, int]]:
     """(kind, start, end, votes, features) of spans that the fixed patterns leave open.
 
@@ -128,8 +142,9 @@ def candidates(text: str, found: list, failed: list) -> Iterator[tuple[int, int,
             if not _names_credential(name):
                 open_spans += [_secret(text, *inner.span(1), _name_before(text, inner.start()), False)
                                for inner in PARAMETER.finditer(text, *match.span(group))]
+    before = covered_before(found)
     for kind, start, end, votes, quoted in open_spans:
-        known = sum(min(e, end) - max(s, start) for _, s, e in found if s < end and start < e)
+        known = before(end) - before(start)
         # A long secret may hold a few characters that look like an address or a number.
         if known and (kind != 4 or 2 * known >= end - start):
             continue
