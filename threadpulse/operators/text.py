@@ -65,17 +65,18 @@ def remove_stop_words(tokenized: DataFrame, stop_words: DataFrame, tokens_col: s
     if words is not None:
         return tokenized.withColumn(out_col, _drop_words(F.col(tokens_col), words))
     stops = stop_words.select(F.lower(F.col("word")).alias("__w")).distinct()
-    return _filter_by_join(tokenized, tokens_col, out_col, key, stops)
+    return _filter_by_join(tokenized, tokens_col, out_col, stops)
 
 
-def _filter_by_join(df: DataFrame, tokens_col: str, out_col: str, key: str, stops: DataFrame) -> DataFrame:
-    exploded = df.select(key, F.posexplode(tokens_col).alias("__p", "__t"))
+def _filter_by_join(df: DataFrame, tokens_col: str, out_col: str, stops: DataFrame) -> DataFrame:
+    """Tokens that are not in ``stops``; what stays depends on the tokens alone, so each distinct list is filtered once."""
+    lists = df.select(F.col(tokens_col).alias("__list")).distinct()
+    exploded = lists.select("__list", F.posexplode("__list").alias("__p", "__t"))
     kept = exploded.join(stops, F.lower(exploded["__t"]) == stops["__w"], "left_anti")
-    regrouped = kept.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__p", "__t"))), lambda s: s["__t"]).alias(out_col)
-    )
-    out = df.join(regrouped, key, "left")
-    return out.withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
+    regrouped = kept.groupBy("__list").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("__p", "__t"))), lambda s: s["__t"]).alias("__left"))
+    out = df.join(regrouped, df[tokens_col] == regrouped["__list"], "left").drop("__list")
+    return out.withColumn(out_col, F.coalesce("__left", F.array().cast("array<string>"))).drop("__left")
 
 
 def filter_tokens(df: DataFrame, min_len: int = 2, alpha_only: bool = False, placeholder: str | None = "none",
