@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadpulse.functions.text import tokenize
 from threadpulse.functions.time import week_label
-from threadpulse.operators.common import join_small
+from threadpulse.operators.common import join_small, stored
 from threadpulse.operators.documents import current_captures
 from threadpulse.operators.vocab import explode_terms
 
@@ -137,3 +137,37 @@ def peak_documents(terms_docs: DataFrame, summary: DataFrame, only_with_term: bo
     if only_with_term:
         joined = joined.filter(F.array_contains("terms", F.col("term")))
     return joined.select("term", "week", "kind", "source_id", "thread_id", "score", "text")
+
+
+def burst_carriers(terms_docs: DataFrame, peaks: DataFrame) -> DataFrame:
+    """How widely each burst is carried: one row per (term, week) of ``peaks``, whose other columns are kept.
+
+    Adds the posts that hold the term that week, their distinct authors, threads and token
+    lists, and the most posts by one author and in one thread.  A post is a (kind, source_id),
+    however often it was captured; null and '[deleted]' name no author, null names no thread.
+    """
+    burst = ["term", "week"]
+    week = F.col("week").cast("int").alias("week")
+    docs = terms_docs.select("kind", "source_id", week, "thread_id", F.when(F.col("author") != "[deleted]", F.col("author")).alias("author"),
+                             F.sha2(F.to_json("tokens"), 256).alias("text"), "terms")
+    chosen = _inline_terms(peaks)
+    if chosen is not None:
+        docs = docs.withColumn("terms", F.filter("terms", lambda t: t.isin(chosen)) if chosen else F.array().cast("array<string>"))
+    occurrences = explode_terms(docs.withColumn("terms", F.array_distinct("terms")), ["kind", "source_id", "week", "thread_id", "author", "text"])
+    hits = stored(join_small(occurrences, peaks.select(*burst), burst), "burst-posts")
+
+    def distinct(column: str, name: str) -> DataFrame:
+        return hits.select(*burst, column).distinct().groupBy(*burst).agg(F.count(column).alias(name))
+
+    def most_posts(by: str, number: str, most: str) -> DataFrame:
+        # Two steps, so that a burst of one busy author is counted by many tasks.
+        each = hits.filter(F.col(by).isNotNull()).select(*burst, by, "kind", "source_id").distinct().groupBy(*burst, by).agg(
+            F.count(F.lit(1)).alias("n"))
+        return each.groupBy(*burst).agg(F.count(F.lit(1)).alias(number), F.max("n").alias(most))
+
+    posts = hits.select(*burst, "kind", "source_id").distinct().groupBy(*burst).agg(F.count(F.lit(1)).alias("posts"))
+    out = peaks
+    for part in (posts, most_posts("author", "authors", "top_author_posts"), most_posts("thread_id", "threads", "top_thread_posts"),
+                 distinct("text", "texts")):
+        out = out.join(part, burst, "left")
+    return out.fillna(0, ["posts", "authors", "top_author_posts", "threads", "top_thread_posts", "texts"])

@@ -9,6 +9,7 @@ most ``num_weeks`` long.
 from __future__ import annotations
 
 from collections import deque
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -142,6 +143,22 @@ def sustained_runs(series: DataFrame, z: float = 1.96, min_len: int = 4, key: st
     return runs.filter(F.col("length") >= F.lit(min_len)).select(key, "start_week", "length", "max_y")
 
 
+def flagged_weeks(series: DataFrame, flags: dict[str, DataFrame]) -> DataFrame:
+    """(term, week, y, detectors): every week that a detector flags, with the names of those that do.
+
+    ``flags`` maps a detector's name to the (term, week) rows that it flags.
+    """
+    named = [df.select("term", F.col("week").cast("int").alias("week"), F.lit(name).alias("name")) for name, df in flags.items()]
+    weeks = reduce(DataFrame.unionByName, named).groupBy("term", "week").agg(F.array_sort(F.collect_set("name")).alias("detectors"))
+    counts = series.select("term", F.col("week").cast("int").alias("week"), F.col("y").cast("long").alias("y"))
+    return counts.join(weeks, ["term", "week"]).select("term", "week", "y", "detectors")
+
+
+def run_weeks(runs: DataFrame) -> DataFrame:
+    """The single (term, week) rows of runs given by start_week and length."""
+    return runs.select("term", F.explode(F.sequence("start_week", F.col("start_week") + F.col("length") - 1)).alias("week"))
+
+
 def burst_timeline(summary: DataFrame, series: DataFrame, week_profile: DataFrame, n_frequent: int,
                    batch: int = 5) -> DataFrame:
     """Burst terms ordered by first peak, in batches, with peak date, height and burst share.

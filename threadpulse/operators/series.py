@@ -106,14 +106,6 @@ def series_wide(summary: DataFrame, series: DataFrame, num_weeks: int, key: str
     return summary.join(wide, summary[summary_key] == wide[key], "inner").drop(key)
 
 
-def series_long(wide: DataFrame, key: str = "term_name", prefix: str = "week_") -> DataFrame:
-    """Inverse of :func:`series_wide`: one (key, week, y) row per week column."""
-    cols = [c for c in wide.columns if c.startswith(prefix)]
-    long = wide.select(key, *cols).unpivot([key], cols, "__col", "y")
-    return long.select(F.col(key), F.substring("__col", len(prefix) + 1, 10).cast("int").alias("week"),
-                       F.col("y"))
-
-
 def series_long(wide: DataFrame, key: str = "term_name") -> DataFrame:
     """(term, week, y): the inverse of ``series_wide``; other columns are dropped, emptied cells stay null."""
     weeks = [c for c in wide.columns if c.startswith("week_")]

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.text import tokenize
-from threadpulse.operators.common import stored
+from threadpulse.operators.common import join_small, stored
 from threadpulse.operators.documents import current_captures
 
 EPS = 1e-9
+LIST_LIMIT = 5000  # documents of one term that one task compares with as many others
 
 
 def title_weights(submissions: DataFrame) -> DataFrame:
@@ -40,6 +41,26 @@ def title_weights(submissions: DataFrame) -> DataFrame:
     return raw.select("doc", "term", "df", (F.col("__raw") / norm).alias("w"))
 
 
+def candidate_pairs(prefix: DataFrame, threshold: float, limit: int = LIST_LIMIT) -> DataFrame:
+    """Distinct pairs (src, dst), src < dst, that share a prefix term and can still exceed ``threshold``.
+
+    ``prefix`` has doc, term and reach: the norm of the document's weights of that term and
+    all more common ones.  At the rarest term that two documents share, their cosine is at
+    most the product of the two reaches.  A term held by more than ``limit`` documents has
+    its list cut into parts, and every two parts meet under a key of their own.
+    """
+    long_lists = stored(prefix.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select(
+        "term", F.ceil(F.col("n") / limit).cast("int").alias("parts")), "long-lists")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = join_small(prefix, long_lists, "term", "left").select(
+        "doc", "term", "reach", F.pmod(F.xxhash64("doc"), parts).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    a = dealt.select(F.col("doc").alias("src"), "term", F.col("reach").alias("ra"), F.col("own").alias("i"), F.col("other").alias("j"))
+    b = dealt.select(F.col("doc").alias("dst"), "term", F.col("reach").alias("rb"), F.col("other").alias("i"), F.col("own").alias("j"))
+    near = (F.col("src") < F.col("dst")) & (F.col("ra") * F.col("rb") > F.lit(threshold - EPS))
+    return a.join(b, ["term", "i", "j"]).filter(near).select("src", "dst").distinct()
+
+
 def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFrame, DataFrame]:
     """Classes of identical vectors (doc, rep), and pairs (src, dst, cosine) of their first members above ``threshold``."""
     # Collapse identical vectors into classes represented by their smallest id.
@@ -53,10 +74,8 @@ def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFra
     w_doc = Window.partitionBy("doc").orderBy(F.col("df").desc(), F.col("term").desc())
     ordered = ordered.withColumn("__suffix", F.sqrt(F.sum("__sq").over(w_doc.rowsBetween(Window.unboundedPreceding, 0))))
     # An entry belongs to the prefix unless it and everything more common than it stay within the threshold.
-    prefix = ordered.filter(F.col("__suffix") > F.lit(threshold - EPS)).select("doc", "term")
-    a = prefix.select(F.col("doc").alias("src"), "term")
-    b = prefix.select(F.col("doc").alias("dst"), "term")
-    cands = a.join(b, "term").filter(F.col("src") < F.col("dst")).select("src", "dst").distinct()
+    prefix = ordered.filter(F.col("__suffix") > F.lit(threshold - EPS)).select("doc", "term", F.col("__suffix").alias("reach"))
+    cands = candidate_pairs(prefix, threshold)
     ea = reps.select(F.col("doc").alias("src"), "term", F.col("w").alias("wa"))
     eb = reps.select(F.col("doc").alias("dst"), "term", F.col("w").alias("wb"))
     dots = cands.join(ea, "src").join(eb, ["dst", "term"]).groupBy("src", "dst").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadpulse.functions import time
-from threadpulse.operators import documents, profile, text
+from threadpulse.operators import documents, profile, replies, text
 from threadpulse.plans.inputs import table
 from threadpulse.plans import trend_queries as tq
 from threadpulse.plans.trend_queries import build_documents
@@ -59,6 +59,11 @@ def orphan_comments(spark: SparkSession, folder: str) -> DataFrame:
     return documents.orphan_comments(table(spark, folder, "comments"), table(spark, folder, "submissions"))
 
 
+def reply_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Each comment's conversation: the comment that starts it, the steps from there, and the replies below."""
+    return replies.reply_trees(table(spark, folder, "comments"))
+
+
 def _activity(spark: SparkSession, folder: str, grain: str) -> DataFrame:
     parts = [profile.activity(table(spark, folder, kind), kind, grain) for kind in ("comments", "submissions")]
     return parts[0].unionByName(parts[1])

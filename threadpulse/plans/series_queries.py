@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadpulse.operators import attribution as attr
-from threadpulse.operators import bursts, profile, series
+from threadpulse.operators import bursts, decompose, profile, series
+from threadpulse.operators.common import stored
 from threadpulse.plans import corpus_queries as cq
 from threadpulse.plans import trend_queries as tq
 from threadpulse.plans.inputs import table, trend_job
@@ -70,6 +72,31 @@ def sustained_runs(spark: SparkSession, folder: str, z: float = 1.96, min_len: i
     return bursts.sustained_runs(trend_job(spark, folder).series, z, min_len)
 
 
+def compare_detectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which a term rises by at least one burst detector, with the names of those that say so."""
+    job = trend_job(spark, folder)
+    c = job.config
+    # All detectors read the same finished series.
+    dense = stored(job.series, "term-series")
+    return bursts.flagged_weeks(dense, {
+        "residual": bursts.residual_bursts(decompose.decompose(dense, c.period, c.model), c.k, c.floor),
+        "zscore": bursts.zscore_signals(dense).filter("signal = 1"),
+        "band": bursts.trend_band(dense).filter("y > upper"),
+        "run": bursts.run_weeks(bursts.sustained_runs(dense)),
+    })
+
+
+def burst_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many authors, threads and different texts carry each burst, and how much the busiest of them add."""
+    job = trend_job(spark, folder)
+    parts = stored(job.parts, "series-parts")
+    peaks = bursts.residual_bursts(parts, job.config.k, job.config.floor).select("term", "week")
+    height = parts.join(peaks, ["term", "week"]).select(
+        "term", "week", F.col("y").cast("long").alias("y"), (F.col("trend") + F.col("seasonal")).alias("expected"))
+    return attr.burst_carriers(job.terms_docs, stored(height, "burst-heights")).select(
+        "term", "week", "y", "expected", "posts", "authors", "top_author_posts", "threads", "top_thread_posts", "texts")
+
+
 def rank_by_component(spark: SparkSession, folder: str, q: float = 0.99) -> DataFrame:
     """Top tail of terms by seasonal, trend and residual share."""
     return bursts.rank_by_component(trend_job(spark, folder).ratios, q)
