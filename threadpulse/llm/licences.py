@@ -6,8 +6,9 @@ wrapped.  It matches a template when it holds at least a given share of the
 template's distinct words, and those that tell it from similar ones.  Template words are ordered from rare to
 common over the whole corpus.  A block that reaches the needed overlap must hold
 one of the template's rarest words (prefix filter), must have enough words
-(length filter), and its rarest shared word must leave enough template words
-behind it (positional filter).  Only blocks that pass are compared in full.
+(length filter), and its rarest shared word must leave enough of the block's
+own ordered words behind it (positional filter).  Words of no template count for
+none of this.  Only blocks that pass are compared in full.
 All work is done by Spark's own functions in one scan; no rows are shuffled.
 """
 
@@ -103,11 +104,15 @@ def word_frequencies(docs: DataFrame, vocabulary: Sequence[str], text: str = "te
     return {r["word"]: r["n"] for r in counts.collect()}
 
 
+def rare_first(words: set[str], frequency: Mapping[str, int]) -> list[str]:
+    return sorted(words, key=lambda w: (frequency.get(w, 0), w))
+
+
 def ordered_templates(notices: Mapping[str, str], frequency: Mapping[str, int], threshold: float) -> list[tuple]:
     """(label, words from rare to common, needed overlap, prefix length) of each template."""
     out = []
     for label, notice in notices.items():
-        words = sorted(set(notice.split()), key=lambda w: (frequency.get(w, 0), w))
+        words = rare_first(set(notice.split()), frequency)
         needed = math.ceil(threshold * len(words) - 1e-9)
         out.append((label, words, needed, len(words) - needed + 1))
     return out
@@ -119,19 +124,25 @@ def text_blocks(text: Column, n_words: int) -> Column:
     return F.regexp_extract_all(normal_words(text, keep_lines=True), F.lit(rf"\n(?=( *+[^ \n][^\n]*+{behind}))"), F.lit(1))
 
 
-def block_scores(blocks: Column, templates: Sequence[tuple], marks: Mapping[str, Sequence[str]]) -> Column:
+def block_scores(blocks: Column, templates: Sequence[tuple], marks: Mapping[str, Sequence[str]], frequency: Mapping[str, int]) -> Column:
     """Array of (label, containment) for each block and template that meet the threshold, if the block holds its marks."""
 
+    # All templates' words in the one order that each template keeps.
+    order = F.array(*map(F.lit, rare_first({w for _, words, _, _ in templates for w in words}, frequency)))
+
     def of_block(text: Column) -> Column:
-        block = F.array_distinct(F.filter(F.split(text, "[ \n]+"), lambda w: w != ""))
         line = F.replace(text, F.lit("\n"), F.lit(" "))
-        return F.filter(F.array(*(matched(block, line, *t) for t in templates)), lambda m: m["containment"] > 0)
+        # The lists of one element make Spark work out the ordered words once, not once for each template.
+        known = F.array(F.array_intersect(order, F.split(text, "[ \n]+")))
+        found = F.transform(known, lambda own: F.array(*(matched(own, line, *t) for t in templates)))
+        return F.filter(F.get(found, 0), lambda m: m["containment"] > 0)
 
-    def matched(block: Column, line: Column, label: str, words: list[str], needed: int, prefix: int) -> Column:
-        rare = F.array(*map(F.lit, words[:prefix]))
+    def matched(own: Column, line: Column, label: str, words: list[str], needed: int, prefix: int) -> Column:
         everything = F.array(*map(F.lit, words))
-        overlap = F.size(F.array_intersect(everything, block))
-        enough = (F.size(block) >= needed) & F.arrays_overlap(rare, block) & (overlap >= needed)
+        first = F.get(F.array_intersect(F.array(*map(F.lit, words[:prefix])), own), 0)
+        behind = F.size(own) - F.array_position(own, first)
+        overlap = F.size(F.array_intersect(everything, own))
+        enough = (F.size(own) >= needed) & (behind + 1 >= needed) & (overlap >= needed)
         share = F.when(reduce(and_, (line.rlike(mark) for mark in marks.get(label, ())), enough),
                        overlap / F.lit(float(len(words)))).otherwise(F.lit(0.0))
         return F.struct(F.lit(label).alias("label"), share.alias("containment"))
@@ -153,7 +164,8 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
     Repeated rows give repeated results; other columns are not read.
     """
     vocabulary = sorted({w for notice in notices.values() for w in notice.split()})
-    templates = ordered_templates(notices, word_frequencies(docs, vocabulary, text), threshold)
+    frequency = word_frequencies(docs, vocabulary, text)
+    templates = ordered_templates(notices, frequency, threshold)
     rare = sorted({w for _, words, _, prefix in templates for w in words[:prefix]})
 
     words = docs.select(F.col(key), F.col(text).alias("text"), normal_words(F.col(text)).alias("words"))
@@ -171,7 +183,7 @@ def scan_licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, notices
         nullif([F.when(hit[p], first_place(F.col("words"), p)) for p in phrases], F.least).cast("long").alias("first_word"),
         nullif([F.when(hit[p], last_place(F.col("words"), p)) for p in phrases], F.greatest).cast("long").alias("last_word"),
         F.array_compact(F.array(*(F.when(hit[p], F.lit(label)) for p, label in phrases.items()))).alias("base"),
-        F.when(candidate, block_scores(blocks, templates, marks) if templates else none).otherwise(none).alias("notices"))
+        F.when(candidate, block_scores(blocks, templates, marks, frequency) if templates else none).otherwise(none).alias("notices"))
     return found.select(
         key, "n_words", "n_base", "first_word", "last_word",
         F.array_join(F.array_sort(F.array_distinct("base")), ",").alias("base_labels"),
