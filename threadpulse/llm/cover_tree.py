@@ -118,25 +118,31 @@ def linked_points(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[n
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + SLACK
     depth_a, depth_b = len(a.levels), len(b.levels)
 
+    def opened(level: dict, nodes: np.ndarray) -> np.ndarray:
+        return np.concatenate([level["children"][x] for x in nodes])
+
     def walk(da: int, na: np.ndarray, db: int, nb: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Nodes ``na`` of level da against nodes ``nb`` of level db, tile by tile."""
+        """Nodes ``na`` of level da, each against all of ``nb`` of level db."""
         la, lb = a.levels[da], b.levels[db]
+        more_a, more_b = da + 1 < depth_a, db + 1 < depth_b
         for lo in range(0, len(na), TILE):
             own = na[lo:lo + TILE]
             dots = a.points[la["centres"][own]] @ b.points[lb["centres"][nb]].T
-            most = reach + la["radii"][own][:, None] + lb["radii"][nb][None, :] + SLACK
-            # distance <= most, without the square root
-            i, j = np.nonzero(2 - 2 * dots <= most * most)
-            if not len(i):
+            if not more_a and not more_b:  # the deepest nodes are the points themselves
+                i, j = np.nonzero(dots >= cosine)
+                if len(i):
+                    yield own[i], nb[j]
                 continue
-            if da + 1 < depth_a or db + 1 < depth_b:
-                # Open the surviving nodes of whichever tree has levels left.
-                ca = np.unique(np.concatenate([la["children"][x] for x in own[np.unique(i)]])) if da + 1 < depth_a else own[np.unique(i)]
-                cb = np.unique(np.concatenate([lb["children"][x] for x in nb[np.unique(j)]])) if db + 1 < depth_b else nb[np.unique(j)]
-                yield from walk(min(da + 1, depth_a - 1), ca, min(db + 1, depth_b - 1), cb)
-                continue
-            links = dots[i, j] >= cosine  # the deepest nodes are the points themselves
-            yield own[i[links]], nb[j[links]]
+            most = reach + la["radii"][own][:, None] + lb["radii"][nb][None, :] + SLACK
+            near = 2 - 2 * dots <= most * most  # distance <= most, without the square root
+            # Each node goes on with its own surviving partners only, so a dropped pair never returns.
+            if more_a:
+                for i in np.flatnonzero(near.any(axis=1)):
+                    partners = nb[near[i]]
+                    yield from walk(da + 1, la["children"][own[i]], db + more_b, opened(lb, partners) if more_b else partners)
+            else:
+                for j in np.flatnonzero(near.any(axis=0)):
+                    yield from walk(da, own[near[:, j]], db + 1, lb["children"][nb[j]])
 
     if len(a.points) and len(b.points):
         yield from walk(0, np.arange(len(a.levels[0]["centres"])), 0, np.arange(len(b.levels[0]["centres"])))
