@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadpulse.operators import landings, posts
+from threadpulse.operators import history, landings, posts
 from threadpulse.plans.inputs import table
 from threadpulse.session import scratch_path
 from threadpulse.sources import dump
@@ -89,6 +89,17 @@ def publish_landed_days(spark: SparkSession, folder: str, root: str | None = Non
     return landings.read_published(spark, paths, type_landed(landed, fields).schema)
 
 
+def build_post_history(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Archives and landings as one history with every post once; a new folder ``path`` gets ``comments`` and ``submissions``."""
+    path = path or scratch_path(spark, "post-history")
+    lines, landed, defaults = (table(spark, folder, name) for name in ("dump_lines", "landed_rows", "field_defaults"))
+    for kind in landings.POST_TYPES:
+        fields = load_fields(defaults, kind)
+        sources = [history.archived_posts(lines, fields, kind), history.landed_posts(landed, fields, kind)]
+        history.current_posts(sources, kind).write.parquet(f"{path}/{kind}")
+    return spark.read.parquet(*(f"{path}/{kind}" for kind in landings.POST_TYPES))
+
+
 def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per post type and day: how often it landed, and what the latest landing holds, lost or has from other days."""
     return landings.audit_landings(table(spark, folder, "landed_rows"))

@@ -8,6 +8,8 @@ NaN literals are accepted; their value text is the quoted word "NaN".
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,11 +91,12 @@ def field_coverage(lines: DataFrame) -> DataFrame:
                       (F.col("records") / F.col("__n")).alias("share"))
 
 
-def convert_lines(lines: DataFrame, fields: list[Field], post_type: str) -> DataFrame:
+def convert_lines(lines: DataFrame, fields: list[Field], post_type: str, held: Mapping[str, str] | None = None) -> DataFrame:
     """Typed rows of one post kind's JSON lines, in field order, with defaults.
 
     Absent, null or NaN values and values that cannot be read as the field's
-    type take the default.  Lines that are not JSON objects give no row.
+    type take the default.  Lines that are not JSON objects give no row.  ``held``
+    adds columns with the integers that lines themselves hold under a key, else null.
     """
     kind_lines = lines.filter(F.col("file_name").startswith(f"dump/{post_type}_"))
     m = json_map(F.col("line"))
@@ -102,6 +105,7 @@ def convert_lines(lines: DataFrame, fields: list[Field], post_type: str) -> Data
     for f in fields:
         v = _value(F.col("__m"), f.name)
         cols.append(F.coalesce(text_to_type(v, f.spark_type), f.default_col()).alias(f.name))
+    cols += [_integer(_value(F.col("__m"), key)).alias(name) for name, key in (held or {}).items()]
     return parsed.select(*cols)
 
 
