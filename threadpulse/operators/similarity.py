@@ -49,6 +49,7 @@ def candidate_pairs(prefix: DataFrame, threshold: float, limit: int = LIST_LIMIT
     most the product of the two reaches.  A term held by more than ``limit`` documents has
     its list cut into parts, and every two parts meet under a key of their own.
     """
+    prefix = stored(prefix, "prefixes")  # read three times
     long_lists = stored(prefix.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select(
         "term", F.ceil(F.col("n") / limit).cast("int").alias("parts")), "long-lists")
     parts = F.coalesce("parts", F.lit(1))
