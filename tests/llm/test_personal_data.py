@@ -3,6 +3,7 @@ import re
 import time
 
 from threadpulse.llm.personal_data import KINDS, base_spans, candidates, covered_before, find_personal_data, passes_luhn, redact
+from threadpulse.llm.queries import personal_data_spans
 
 PATTERNS = [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -100,3 +101,11 @@ def test_many_spans_take_linear_time():
     began = time.process_time()
     assert len(list(candidates(text, found, failed))) >= 8000
     assert time.process_time() - began < 5
+
+
+def test_counts_go_by_kind(spark, scratch):
+    # Made-up addresses and numbers.
+    texts = ["a@b.cd, e@f.gh and 10.0.0.1", "10.0.0.1 10.0.0.2 10.0.0.3", "call +44 20 7946 0958", "4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = personal_data_spans(spark, scratch).orderBy("doc_id").select("n_email", "n_ip", "n_card", "n_phone").collect()
+    assert list(map(tuple, found)) == [(2, 1, 0, 0), (0, 3, 0, 0), (0, 0, 0, 1), (0, 0, 1, 0), (0, 0, 0, 0)]

@@ -31,7 +31,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind, and where each span lies."""
     found = personal_data.find_personal_data(table(spark, folder, "documents"))
     base = F.array_sort("base")
-    count = {k: F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
+    count = {k: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long").alias(f"n_{k}")
              for i, k in enumerate(personal_data.BASE_KINDS)}
     return found.select("doc_id", *count.values(), F.sha2(personal_data.span_list(base), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
