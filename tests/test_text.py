@@ -1,8 +1,10 @@
 import datetime as dt
+import time
+import unicodedata
 
 from pyspark.sql import functions as F
 
-from threadpulse.functions.text import ngrams, thread_id, tokenize
+from threadpulse.functions.text import ngrams, thread_id, tokenize, tokenize_whitespace
 from threadpulse.functions.time import week_index, week_label, year_start_epoch
 from threadpulse.operators import text
 
@@ -87,3 +89,27 @@ def test_week_index_and_label(spark):
     assert [r["f"] for r in got] == [0, 0, 1, 1]
     w = spark.createDataFrame([(0,), (1,), (2,)], "w long").select(week_label(F.col("w"), 2013).alias("d"))
     assert [r["d"] for r in w.collect()] == [dt.date(2012, 12, 25), dt.date(2013, 1, 1), dt.date(2013, 1, 8)]
+
+
+def test_every_kind_of_white_space_ends_a_token(spark):
+    # Java may know letters that Python does not, and lower-case them.
+    points = [c for c in range(1, 0x3100) if unicodedata.category(chr(c)) != "Cn" and not chr(c).isalpha() and not chr(c).isupper()]
+    rows = spark.createDataFrame([(c, f" a{chr(c)}b ") for c in points], "c int, t string").select("c", tokenize_whitespace(F.col("t")).alias("tokens"))
+    assert [hex(r["c"]) for r in rows.collect() if r["tokens"] != f"a{chr(r['c'])}b".split()] == []
+
+
+def test_tokenizing_is_faster_than_extracting_matches(spark):
+    texts = spark.range(60_000).select(F.concat_ws(" ", *[F.concat(F.lit("word"), F.col("id") + i) for i in range(40)]).alias("t")).persist()
+    texts.count()
+    matches = F.regexp_extract_all("t", F.lit(r"[^\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"), 0)
+
+    def seconds(column):
+        took = []
+        for _ in range(3):
+            start = time.monotonic()
+            texts.select(column).write.format("noop").mode("overwrite").save()
+            took.append(time.monotonic() - start)
+        return min(took)
+
+    assert seconds(tokenize(F.col("t"))) < 0.7 * seconds(matches)
+    texts.unpersist()
