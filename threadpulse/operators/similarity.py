@@ -5,6 +5,8 @@ ordered globally from rare to common, and each document indexes only the
 shortest prefix whose remaining suffix has norm at most the threshold.  Two
 unit vectors with cosine above the threshold must share a prefix term, so the
 candidate join runs on rare terms only and the result is still exact.
+Each candidate is checked where it is found, from the two documents' weights,
+so only pairs above the threshold are ever moved or written.
 Documents with identical vectors are collapsed first, so a title repeated by a
 large share of threads cannot blow up candidate generation; their pairs are
 added back at the end (they are part of the answer).
@@ -16,7 +18,10 @@ first of its identical vectors, not the pairs among those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.text import tokenize
@@ -25,6 +30,7 @@ from threadpulse.operators.documents import current_captures
 
 EPS = 1e-9
 LIST_LIMIT = 5000  # documents of one term that one task compares with as many others
+SLICES = 32  # parts of the vocabulary whose norms bound a cosine from above
 
 
 def title_weights(submissions: DataFrame) -> DataFrame:
@@ -41,6 +47,25 @@ def title_weights(submissions: DataFrame) -> DataFrame:
     return raw.select("doc", "term", "df", (F.col("__raw") / norm).alias("w"))
 
 
+def with_vectors(prefix: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``vector`` to a table with ``doc``: the document's weights by term, and their norm in each slice of the vocabulary."""
+    part = F.pmod(F.xxhash64("term"), F.lit(SLICES))
+    norms = [F.sqrt(F.sum(F.when(part == i, F.col("w") * F.col("w")).otherwise(0.0))).alias(f"s{i}") for i in range(SLICES)]
+    vectors = weights.groupBy("doc").agg(*norms, F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("weights"))
+    return prefix.join(vectors.select("doc", F.struct(*[f"s{i}" for i in range(SLICES)], "weights").alias("vector")), "doc")
+
+
+def cosine_bound(a: Column, b: Column) -> Column:
+    """At least the cosine of two ``vector`` columns: by Cauchy and Schwarz, the norms' products slice by slice."""
+    return reduce(add, [a[f"s{i}"] * b[f"s{i}"] for i in range(SLICES)])
+
+
+def cosine_of(a: Column, b: Column) -> Column:
+    """The cosine of two ``vector`` columns, term by term."""
+    return F.aggregate(F.map_entries(a["weights"]), F.lit(0.0),
+                       lambda total, e: total + e["value"] * F.coalesce(b["weights"][e["key"]], F.lit(0.0)))
+
+
 def candidate_pairs(prefix: DataFrame, threshold: float, limit: int = LIST_LIMIT) -> DataFrame:
     """Distinct pairs (src, dst), src < dst, that share a prefix term and can still exceed ``threshold``.
 
@@ -48,18 +73,29 @@ def candidate_pairs(prefix: DataFrame, threshold: float, limit: int = LIST_LIMIT
     all more common ones.  At the rarest term that two documents share, their cosine is at
     most the product of the two reaches.  A term held by more than ``limit`` documents has
     its list cut into parts, and every two parts meet under a key of their own.
+    With a column ``vector``, only pairs whose cosine does exceed the threshold are returned.
     """
+    held = [c for c in prefix.columns if c == "vector"]
     prefix = stored(prefix, "prefixes")  # read three times
     long_lists = stored(prefix.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select(
         "term", F.ceil(F.col("n") / limit).cast("int").alias("parts")), "long-lists")
     parts = F.coalesce("parts", F.lit(1))
     dealt = join_small(prefix, long_lists, "term", "left").select(
-        "doc", "term", "reach", F.pmod(F.xxhash64("doc"), parts).cast("int").alias("own"),
+        "doc", "term", "reach", *held, F.pmod(F.xxhash64("doc"), parts).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    a = dealt.select(F.col("doc").alias("src"), "term", F.col("reach").alias("ra"), F.col("own").alias("i"), F.col("other").alias("j"))
-    b = dealt.select(F.col("doc").alias("dst"), "term", F.col("reach").alias("rb"), F.col("other").alias("i"), F.col("own").alias("j"))
+    a = dealt.select(F.col("doc").alias("src"), "term", F.col("reach").alias("ra"), F.col("own").alias("i"), F.col("other").alias("j"),
+                     *[F.col(c).alias("va") for c in held])
+    b = dealt.select(F.col("doc").alias("dst"), "term", F.col("reach").alias("rb"), F.col("other").alias("i"), F.col("own").alias("j"),
+                     *[F.col(c).alias("vb") for c in held])
     near = (F.col("src") < F.col("dst")) & (F.col("ra") * F.col("rb") > F.lit(threshold - EPS))
-    return a.join(b, ["term", "i", "j"]).filter(near).select("src", "dst").distinct()
+    if held:
+        near = near & (cosine_bound(F.col("va"), F.col("vb")) > F.lit(threshold - EPS))
+    met = a.join(b, ["term", "i", "j"]).filter(near)
+    if held:
+        # Generated, so that the planner leaves this costly step behind the join, for the pairs within the bound.
+        met = met.select("src", "dst", F.explode_outer(F.array(cosine_of(F.col("va"), F.col("vb")))).alias("cosine")).filter(
+            F.col("cosine") > F.lit(threshold - EPS))
+    return met.select("src", "dst").distinct()
 
 
 def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFrame, DataFrame]:
@@ -68,7 +104,7 @@ def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFra
     sig = weights.groupBy("doc").agg(F.sha2(F.to_json(F.array_sort(F.collect_list(
         F.struct("term", F.round("w", 12).alias("w"))))), 256).alias("__sig"))
     classes = sig.withColumn("rep", F.min("doc").over(Window.partitionBy("__sig"))).select("doc", "rep").persist()
-    reps = weights.join(classes.filter(F.col("doc") == F.col("rep")).select("doc"), "doc", "left_semi")
+    reps = stored(weights.join(classes.filter(F.col("doc") == F.col("rep")).select("doc"), "doc", "left_semi"), "title-weights")
 
     # Global rare-to-common order; suffix norm from the common end.
     ordered = reps.withColumn("__sq", F.col("w") * F.col("w"))
@@ -76,7 +112,7 @@ def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFra
     ordered = ordered.withColumn("__suffix", F.sqrt(F.sum("__sq").over(w_doc.rowsBetween(Window.unboundedPreceding, 0))))
     # An entry belongs to the prefix unless it and everything more common than it stay within the threshold.
     prefix = ordered.filter(F.col("__suffix") > F.lit(threshold - EPS)).select("doc", "term", F.col("__suffix").alias("reach"))
-    cands = candidate_pairs(prefix, threshold)
+    cands = candidate_pairs(with_vectors(prefix, reps), threshold)
     ea = reps.select(F.col("doc").alias("src"), "term", F.col("w").alias("wa"))
     eb = reps.select(F.col("doc").alias("dst"), "term", F.col("w").alias("wb"))
     dots = cands.join(ea, "src").join(eb, ["dst", "term"]).groupBy("src", "dst").agg(
