@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from threadpulse.llm.cover_tree import CoverTree, link_vectors, linked_points
+from threadpulse.llm.cover_tree import CoverTree, block_pairs, link_vectors, linked_points
 from threadpulse.llm.neighbours import CollisionIndex, nearest_neighbours
 
 
@@ -110,3 +110,12 @@ def test_very_large_vectors_have_neighbours(spark):
     assert found[62, 64] == (63, float("inf")) and found[63, 64] == (62, float("inf"))
     for q in range(60):
         assert [found[q, r][0] for r in range(1, 60)] == [i for _, i in nearest(list(enumerate(vectors[:60])), q, vectors[q], 59)]
+
+
+def test_blocks_meet_once_without_a_shuffle(spark, scratch):
+    rows = [(8, i, bytes([i])) for i in (0, 1, 3)] + [(16, i, bytes([9, i])) for i in (0, 1)]
+    spark.createDataFrame(rows, "size int, own int, tree binary").write.parquet(f"{scratch}/trees")
+    pairs = block_pairs(spark.read.parquet(f"{scratch}/trees"))
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+    want = [(a[1], b[1], a[2], b[2]) for a in rows for b in rows if a[0] == b[0] and a[1] <= b[1]]
+    assert sorted((r["i"], r["j"], bytes(r["one"]), bytes(r["other"])) for r in pairs.collect()) == sorted(want)

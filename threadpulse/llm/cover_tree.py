@@ -7,9 +7,11 @@ their roots.  A pair of nodes is dropped when its centres are further apart than
 the threshold plus both covering radii, since then no points below can link;
 only surviving pairs are opened at the next level, down to exact comparison.
 
-Vectors are dealt into blocks of bounded size, and every two blocks meet in one
-task.  Equal vectors are one point with a weight, and blocks report link counts
-and a spanning forest, not pairs, so a large group of copies stays small.
+Vectors are dealt into blocks of bounded size, and every two blocks meet once.
+The blocks' trees are written once and read again for each meeting, so the space
+they take grows with the vectors, not with the pairs of blocks.  Equal vectors
+are one point with a weight, and blocks report link counts and a spanning
+forest, not pairs, so a large group of copies stays small.
 """
 
 from __future__ import annotations
@@ -163,6 +165,17 @@ def spanning_links(a: np.ndarray, b: np.ndarray, label: dict[int, int]) -> None:
             label[max(x, y)] = min(x, y)
 
 
+def block_pairs(trees: DataFrame) -> DataFrame:
+    """(i, j, one, other): every two blocks of vectors of one length, i <= j, with their trees.
+
+    The tasks read the stored trees side by side; nothing is shuffled.
+    """
+    a = trees.select("size", F.col("own").alias("i"), F.col("tree").alias("one"))
+    b = trees.select(F.col("size").alias("other_size"), F.col("own").alias("j"), F.col("tree").alias("other"))
+    same = (F.col("size") == F.col("other_size")) & (F.col("i") <= F.col("j"))
+    return a.join(b.hint("shuffle_replicate_nl"), same).select("i", "j", "one", "other")
+
+
 def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", vector: str = "embedding",
                  block: int = BLOCK_POINTS) -> DataFrame:
     """One row per vector: key, n_links, component_id, kept.
@@ -198,16 +211,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
         return pd.DataFrame({"size": frame["size"].iloc[:1], "own": frame["own"].iloc[:1], "tree": [pickle.dumps(block)]})
 
     trees = stored(points.withColumn("own", own).groupBy("size", "own").applyInPandas(grow, "size int, own int, tree binary"), "cover-trees")
-    # Every two blocks meet in one task, which the smaller number names first.
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    dealt = trees.withColumn("other", other).select("size", "own", "tree", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
-    def meet(frame: pd.DataFrame) -> pd.DataFrame:
-        i, j = frame["i"].iloc[0], frame["j"].iloc[0]
-        side = dict(zip(frame["own"], map(pickle.loads, frame["tree"])))
-        if i not in side or j not in side:
-            return pd.DataFrame({"point": [], "links": [], "root": []})
-        (*a, ka, wa), (*b, kb, wb) = side[i], side[j]
+
+    def meet(i: int, j: int, one: bytes, other: bytes) -> pd.DataFrame:
+        (*a, ka, wa), (*b, kb, wb) = pickle.loads(one), pickle.loads(other)
         links, label = dict.fromkeys(np.concatenate([ka, kb]).tolist(), 0), {}
         count_a, count_b = np.zeros(len(ka), np.int64), np.zeros(len(kb), np.int64)
         for p, q in linked_points(CoverTree.restored(*a), CoverTree.restored(*b), cosine):
@@ -222,7 +228,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "vec_id", v
         rows = [(k, n, label.get(k, k)) for k, n in links.items() if n]
         return pd.DataFrame(rows, columns=["point", "links", "root"])
 
-    found = stored(dealt.groupBy("size", "i", "j").applyInPandas(meet, "point long, links long, root long"), "vector-links")
+    def meet_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for pair in frame.itertuples(index=False):
+                yield meet(*pair)
+
+    found = stored(block_pairs(trees).mapInPandas(meet_all, "point long, links long, root long"), "vector-links")
     counts = found.groupBy("point").agg(F.sum("links").alias("links"))
     classes = components(found.filter("point <> root").select(F.col("point").alias("src"), F.col("root").alias("dst")))
     placed = points.select("point", "weight").join(counts, "point", "left").join(
