@@ -1,10 +1,11 @@
 """Exact all-pairs cosine similarity and connected components of the resulting graph.
 
 Pairs are found by prefix filtering (Bayardo, Ma and Srikant, 2007): terms are
-ordered globally from rare to common, and each document indexes only the
-shortest prefix whose remaining suffix has norm at most the threshold.  Two
-unit vectors with cosine above the threshold must share a prefix term, so the
-candidate join runs on rare terms only and the result is still exact.
+ordered globally from rare to common, and each document is listed under those
+terms only whose weight, with that of all more common ones, can exceed the
+threshold.  Two similar documents meet at the rarest term they share.  Where
+many documents hold that term, they meet at the two rarest terms they share, so
+lists stay short although new titles use the same words; the result is exact.
 Each candidate is checked where it is found, from the two documents' weights,
 so only pairs above the threshold are ever moved or written.
 Documents with identical vectors are collapsed first, so a title repeated by a
@@ -18,19 +19,16 @@ first of its identical vectors, not the pairs among those.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadpulse.functions.text import tokenize
-from threadpulse.operators.common import join_small, stored
+from threadpulse.operators.common import join_small, rank_in_order, stored
 from threadpulse.operators.documents import current_captures
 
 EPS = 1e-9
-LIST_LIMIT = 5000  # documents of one term that one task compares with as many others
-SLICES = 32  # parts of the vocabulary whose norms bound a cosine from above
+LIST_LIMIT = 5000  # documents of one key that one task compares with as many others
+RARE_TERM = 300  # documents up to which a shared term is a key by itself
 
 
 def title_weights(submissions: DataFrame) -> DataFrame:
@@ -47,50 +45,62 @@ def title_weights(submissions: DataFrame) -> DataFrame:
     return raw.select("doc", "term", "df", (F.col("__raw") / norm).alias("w"))
 
 
-def with_vectors(prefix: DataFrame, weights: DataFrame) -> DataFrame:
-    """Add ``vector`` to a table with ``doc``: the document's weights by term, and their norm in each slice of the vocabulary."""
-    part = F.pmod(F.xxhash64("term"), F.lit(SLICES))
-    norms = [F.sqrt(F.sum(F.when(part == i, F.col("w") * F.col("w")).otherwise(0.0))).alias(f"s{i}") for i in range(SLICES)]
-    vectors = weights.groupBy("doc").agg(*norms, F.map_from_entries(F.collect_list(F.struct("term", "w"))).alias("weights"))
-    return prefix.join(vectors.select("doc", F.struct(*[f"s{i}" for i in range(SLICES)], "weights").alias("vector")), "doc")
-
-
-def cosine_bound(a: Column, b: Column) -> Column:
-    """At least the cosine of two ``vector`` columns: by Cauchy and Schwarz, the norms' products slice by slice."""
-    return reduce(add, [a[f"s{i}"] * b[f"s{i}"] for i in range(SLICES)])
+def with_vectors(documents: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``vector`` to a table with ``doc``: the document's weights by term, in the order of the terms."""
+    vectors = weights.groupBy("doc").agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "w")))).alias("vector"))
+    return documents.join(vectors, "doc")
 
 
 def cosine_of(a: Column, b: Column) -> Column:
     """The cosine of two ``vector`` columns, term by term."""
-    return F.aggregate(F.map_entries(a["weights"]), F.lit(0.0),
-                       lambda total, e: total + e["value"] * F.coalesce(b["weights"][e["key"]], F.lit(0.0)))
+    return F.aggregate(F.map_entries(a), F.lit(0.0), lambda total, e: total + e["value"] * F.coalesce(b[e["key"]], F.lit(0.0)))
+
+
+def shared_term_keys(vectors: DataFrame, n_rare: int, threshold: float) -> DataFrame:
+    """(doc, term, reach, vector): the keys under which a document meets all documents similar to it.
+
+    Terms are numbered from rare to common.  The rarest term that two documents share is
+    their key if it is one of the ``n_rare`` first; otherwise the two rarest are, or the
+    only one.  ``vector`` has the weights of the key's terms and of all more common ones,
+    ``reach`` is its norm, and keys whose reach is within the threshold are left out.
+    """
+    starts = vectors.select("doc", F.map_entries("vector").alias("__all")).select("doc", "__all", F.posexplode("__all").alias("__i", "__a"))
+    later = starts.select("doc", "__a", F.slice("__all", F.col("__i") + 2, F.size("__all")).alias("__later"))
+    rare = F.col("__a.key") < F.lit(n_rare)
+    # Where the second term stands among the later ones; one place past their end stands for none.
+    seconds = F.when(rare, F.array(F.lit(1))).otherwise(F.sequence(F.lit(1), F.size("__later") + 1))
+    held = later.select("doc", "__a", "__later", F.explode(seconds).alias("__at")).select(
+        "doc", "__a", F.slice("__later", F.col("__at"), F.size("__later")).alias("__rest"))
+    parts = F.concat(F.array("__a"), F.col("__rest"))
+    second = F.when(rare, F.lit(0)).otherwise(F.coalesce(F.get("__rest", F.lit(0))["key"] + 1, F.lit(0)))
+    reach = F.sqrt(F.aggregate(parts, F.lit(0.0), lambda total, e: total + e["value"] * e["value"]))
+    return held.select("doc", (F.col("__a.key").cast("long") * F.lit(1 << 32) + second).alias("term"), reach.alias("reach"),
+                       F.map_from_entries(parts).alias("vector")).filter(F.col("reach") > F.lit(threshold - EPS))
 
 
 def candidate_pairs(prefix: DataFrame, threshold: float, limit: int = LIST_LIMIT) -> DataFrame:
-    """Distinct pairs (src, dst), src < dst, that share a prefix term and can still exceed ``threshold``.
+    """Distinct pairs (src, dst), src < dst, that share a key and can still exceed ``threshold``.
 
-    ``prefix`` has doc, term and reach: the norm of the document's weights of that term and
-    all more common ones.  At the rarest term that two documents share, their cosine is at
-    most the product of the two reaches.  A term held by more than ``limit`` documents has
-    its list cut into parts, and every two parts meet under a key of their own.
+    ``prefix`` has doc, term (the key) and reach: the norm of the document's weights of that
+    key and all more common terms.  At the rarest key that two documents share, their cosine
+    is at most the product of the two reaches.  A key held by more than ``limit`` documents
+    has its list cut into parts, and every two parts meet under a key of their own.
     With a column ``vector``, only pairs whose cosine does exceed the threshold are returned.
     """
     held = [c for c in prefix.columns if c == "vector"]
-    prefix = stored(prefix, "prefixes")  # read three times
     long_lists = stored(prefix.groupBy("term").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > limit).select(
         "term", F.ceil(F.col("n") / limit).cast("int").alias("parts")), "long-lists")
     parts = F.coalesce("parts", F.lit(1))
     dealt = join_small(prefix, long_lists, "term", "left").select(
         "doc", "term", "reach", *held, F.pmod(F.xxhash64("doc"), parts).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    a = dealt.select(F.col("doc").alias("src"), "term", F.col("reach").alias("ra"), F.col("own").alias("i"), F.col("other").alias("j"),
-                     *[F.col(c).alias("va") for c in held])
-    b = dealt.select(F.col("doc").alias("dst"), "term", F.col("reach").alias("rb"), F.col("other").alias("i"), F.col("own").alias("j"),
-                     *[F.col(c).alias("vb") for c in held])
+    # Both sides of the join are the same rows in the same places, so they are shuffled once.
+    placed = dealt.select("doc", "term", "reach", *held, "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).repartition(
+        "term", "i", "j")
+    a = placed.select("term", "i", "j", F.col("doc").alias("src"), F.col("reach").alias("ra"), F.col("own").alias("oa"), *[F.col(c).alias("va") for c in held])
+    b = placed.select("term", "i", "j", F.col("doc").alias("dst"), F.col("reach").alias("rb"), F.col("own").alias("ob"), *[F.col(c).alias("vb") for c in held])
     near = (F.col("src") < F.col("dst")) & (F.col("ra") * F.col("rb") > F.lit(threshold - EPS))
-    if held:
-        near = near & (cosine_bound(F.col("va"), F.col("vb")) > F.lit(threshold - EPS))
-    met = a.join(b, ["term", "i", "j"]).filter(near)
+    met = a.join(b, ["term", "i", "j"]).filter(near & ((F.col("oa") != F.col("ob")) | (F.col("i") == F.col("j"))))
     if held:
         # Generated, so that the planner leaves this costly step behind the join, for the pairs within the bound.
         met = met.select("src", "dst", F.explode_outer(F.array(cosine_of(F.col("va"), F.col("vb")))).alias("cosine")).filter(
@@ -106,13 +116,12 @@ def similar_classes(weights: DataFrame, threshold: float = 0.6) -> tuple[DataFra
     classes = sig.withColumn("rep", F.min("doc").over(Window.partitionBy("__sig"))).select("doc", "rep").persist()
     reps = stored(weights.join(classes.filter(F.col("doc") == F.col("rep")).select("doc"), "doc", "left_semi"), "title-weights")
 
-    # Global rare-to-common order; suffix norm from the common end.
-    ordered = reps.withColumn("__sq", F.col("w") * F.col("w"))
-    w_doc = Window.partitionBy("doc").orderBy(F.col("df").desc(), F.col("term").desc())
-    ordered = ordered.withColumn("__suffix", F.sqrt(F.sum("__sq").over(w_doc.rowsBetween(Window.unboundedPreceding, 0))))
-    # An entry belongs to the prefix unless it and everything more common than it stay within the threshold.
-    prefix = ordered.filter(F.col("__suffix") > F.lit(threshold - EPS)).select("doc", "term", F.col("__suffix").alias("reach"))
-    cands = candidate_pairs(with_vectors(prefix, reps), threshold)
+    # Terms are numbered from rare to common; those up to RARE_TERM documents come first.
+    held_by = stored(reps.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "term-lists")
+    numbers = rank_in_order(held_by, [F.col("n"), F.col("term")], "number").select("term", F.col("number").cast("int").alias("number"))
+    numbered = join_small(reps, numbers, "term").select("doc", F.col("number").alias("term"), "w")
+    vectors = stored(with_vectors(reps.select("doc").distinct(), numbered), "title-vectors")
+    cands = candidate_pairs(shared_term_keys(vectors, held_by.filter(F.col("n") <= RARE_TERM).count(), threshold), threshold)
     ea = reps.select(F.col("doc").alias("src"), "term", F.col("w").alias("wa"))
     eb = reps.select(F.col("doc").alias("dst"), "term", F.col("w").alias("wb"))
     dots = cands.join(ea, "src").join(eb, ["dst", "term"]).groupBy("src", "dst").agg(
