@@ -143,3 +143,12 @@ def test_densify_zero_fills(spark):
     assert len(m) == 12 and m[("a", 2)] == 3 and m[("a", 5)] == 1 and sum(m.values()) == 4
     assert all(m[("b", w)] == 0 for w in range(1, 7))
     assert got[0].asDict().keys() == {"term", "week", "y"}
+
+
+def test_dense_series_are_shuffled_once_by_key(spark):
+    counts = spark.createDataFrame([("a", w, w % 5) for w in range(1, 9)] + [("b", 3, 1)], "term string, week long, n long")
+    dense = series.densify(counts, counts.select("term").distinct(), 1, 8)
+    parts = decompose.decompose(dense, 2)
+    exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (dense, parts)]
+    assert exchanges[0] == exchanges[1]
+    assert parts.count() == 16
