@@ -152,3 +152,17 @@ def test_dense_series_are_shuffled_once_by_key(spark):
     exchanges = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (dense, parts)]
     assert exchanges[0] == exchanges[1]
     assert parts.count() == 16
+
+
+def test_damped_scores_match_a_plain_loop():
+    rng = np.random.default_rng(2)
+    ys = rng.poisson(3, 80).astype(float)
+    ys[[20, 21, 40, 79]] += 90
+    signal, mean, std = bursts.damped_scores(ys, 10, 3.0, 0.5, 50.0, True)
+    damped = ys[:10].tolist()
+    for t in range(10, 80):
+        base = damped[-10:]
+        far = ys[t] > 50 and abs(ys[t] - np.mean(base)) > 3 * np.std(base)
+        assert signal[t] == far and (mean[t - 1], std[t - 1]) == pytest.approx((np.mean(base), np.std(base)))
+        damped.append(float(int(0.5 * ys[t] + 0.5 * damped[-1])) if far else ys[t])
+    assert signal.sum() >= 3 and np.isnan(mean[:9]).all()
