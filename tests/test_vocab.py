@@ -65,3 +65,12 @@ def test_hashed_tf_matches_standard_murmur3(spark):
         b = murmur3_32(t.encode("utf-8")) % (2 ** 18)
         want[b] = want.get(b, 0.0) + 1.0
     assert got == want
+
+
+def test_documents_count_their_terms_without_a_shuffle(spark):
+    lists = [["b", "a", "b", None, "c"], ["a"], [], None, ["a", "a"], [None]]
+    docs = spark.createDataFrame(list(enumerate(lists)), "doc_id long, terms array<string>")
+    known = spark.createDataFrame([("a", 0), ("b", 1)], "term string, term_id int")
+    got = vocab.doc_term_counts(docs, known, ["doc_id"])
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == [(0, 0, "a", 1), (0, 1, "b", 2), (1, 0, "a", 1), (4, 0, "a", 2)]
